@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.functions.counts import expand_count_compat, expand_count_exact
+from postflow.functions.payload import payload_text
 from postflow.operators import clean as C
 from postflow.operators import profile as P
 from postflow.schemas import SENTINELS, STREAM_SCHEMA
@@ -160,3 +161,15 @@ def cleaned_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable and incomplete payloads per topic partition."""
     return P.malformed_by_partition(messages(spark, folder).select("partition", "value"))
+
+
+def decode_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payload decoded without a schema and re-encoded as compact JSON.
+
+    Every member is kept, unknown ones included; ``malformed`` marks payloads
+    that are not one complete JSON value (then ``json`` is NULL).
+    """
+    decoded = F.try_parse_json(payload_text("value"))
+    return messages(spark, folder).select(
+        *KEY, decoded.isNull().alias("malformed"), F.to_json(decoded).alias("json")
+    )
