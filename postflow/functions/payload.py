@@ -9,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Explicit default parse options. A from_json call with options is parsed
+# once per row even when many of its fields are read; without options the
+# optimizer may split it into one parse per field read.
+PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+
 
 def payload_text(value) -> Column:
     """Payload bytes read as UTF-8 text; NULL when the bytes are not valid UTF-8."""
@@ -45,4 +50,4 @@ def parse_payload_struct(text, schema: T.StructType) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     # from_json already yields no field values for cut-off or non-object
     # documents, so no separate object test (a second parse) is needed here.
-    return F.from_json(text, schema)
+    return F.from_json(text, schema, PARSE_OPTIONS)

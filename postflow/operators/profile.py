@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.functions.counts import expand_count_compat, expand_count_exact
-from postflow.functions.payload import is_json_object, payload_text
+from postflow.functions.payload import PARSE_OPTIONS, is_json_object, payload_text
 from postflow.schemas import CONTRACT_FIELDS, SERVING_COLUMNS
 
 
@@ -160,7 +160,7 @@ def payload_health(text: Column) -> tuple[Column, Column]:
     name or holds JSON null in one. Wrong value types do not count.
     """
     as_text = T.StructType([T.StructField(f, T.StringType()) for f in CONTRACT_FIELDS])
-    members = F.from_json(text, as_text)
+    members = F.from_json(text, as_text, PARSE_OPTIONS)
     obj = F.coalesce(is_json_object(text), F.lit(False))
     missing = F.array(*[members.getField(f).isNull() for f in CONTRACT_FIELDS])
     incomplete = obj & F.array_contains(missing, True)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postflow.functions.payload import is_json_object
+from postflow.functions.payload import PARSE_OPTIONS, is_json_object
 from postflow.schemas import CONTRACT_FIELDS, INTEGER_FIELDS
 
 _VARIANT_CONTRACT = T.StructType([T.StructField(f, T.VariantType()) for f in CONTRACT_FIELDS])
@@ -53,7 +53,7 @@ def validate_bodies(df: DataFrame, body: str = "body") -> DataFrame:
 
     Values are NULL unless the body is accepted.
     """
-    members = F.from_json(F.col(body), _VARIANT_CONTRACT)
+    members = F.from_json(F.col(body), _VARIANT_CONTRACT, PARSE_OPTIONS)
     checked = df.withColumns({"_is_object": is_json_object(F.col(body)), "_members": members})
     reasons, values = [], {}
     for f in CONTRACT_FIELDS:
