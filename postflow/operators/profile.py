@@ -52,7 +52,7 @@ def approx_distinct_posts_per_category(cleaned: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def follower_quantiles_per_category(cleaned: DataFrame, accuracy: int = 10000) -> DataFrame:
+def follower_quantiles_per_category(cleaned: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of follower counts per category.
 
     ``percentile_approx`` keeps a bounded sketch per group; with the given
