@@ -79,12 +79,16 @@ def expand_counts(df: DataFrame, mode: str = "compat", column: str = "follower_c
     """Replace the raw follower-count text by its number (see ``functions.counts``)."""
     if mode not in COUNT_MODES:
         raise ValueError(f"mode must be one of {COUNT_MODES}, got {mode!r}")
+    if column not in df.columns:
+        return df
     fn = expand_count_compat if mode == "compat" else expand_count_exact
     return df.withColumn(column, fn(F.col(column)))
 
 
 def strip_save_prefix(df: DataFrame, column: str = "save_location") -> DataFrame:
     """Remove every occurrence of the save-path boilerplate."""
+    if column not in df.columns:
+        return df
     return df.withColumn(column, strip_text(column, SAVE_PREFIX))
 
 
@@ -104,10 +108,21 @@ def empty_to_null(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
 
 def conform_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Rename ``index`` to ``ind`` and select the serving columns in order."""
+    """Rename ``index`` to ``ind`` and select the serving columns in order.
+
+    Serving columns missing from ``df`` (a job that parsed only some
+    members) are left out; their order stays the serving order.
+    """
     if "index" in df.columns:
         df = df.withColumnRenamed("index", "ind")
-    return df.select(*keep, *SERVING_COLUMNS)
+    return df.select(*keep, *[c for c in SERVING_COLUMNS if c in df.columns])
+
+
+def stream_fields(columns: Sequence[str] | None = None) -> T.StructType:
+    """Payload members needed to produce the given serving columns (all by default)."""
+    wanted = SERVING_COLUMNS if columns is None else columns
+    names = {"index" if c == "ind" else c for c in wanted}
+    return T.StructType([f for f in STREAM_SCHEMA.fields if f.name in names])
 
 
 def clean_records(df: DataFrame, mode: str = "compat", keep: Sequence[str] = ()) -> DataFrame:
@@ -125,6 +140,16 @@ def clean_records(df: DataFrame, mode: str = "compat", keep: Sequence[str] = ())
     return conform_columns(out, keep)
 
 
-def clean_messages(messages: DataFrame, mode: str = "compat", keep: Sequence[str] = ()) -> DataFrame:
-    """Parse and clean topic messages in one projection."""
-    return clean_records(parse_messages(messages, keep=keep), mode=mode, keep=keep)
+def clean_messages(
+    messages: DataFrame,
+    mode: str = "compat",
+    keep: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Parse and clean topic messages in one projection.
+
+    ``columns`` limits the output to some serving columns; only the payload
+    members they need are parsed, which matters for long descriptions.
+    """
+    parsed = parse_messages(messages, keep=keep, schema=stream_fields(columns))
+    return clean_records(parsed, mode=mode, keep=keep)

@@ -36,9 +36,21 @@ def parsed(spark: SparkSession, folder: str, fields: Sequence[str] | None = None
     return C.parse_messages(messages(spark, folder).select(*keep, "value"), keep=keep, schema=schema)
 
 
-def cleaned(spark: SparkSession, folder: str, mode: str = "compat", keep: Sequence[str] = ()) -> DataFrame:
-    """Every message parsed and cleaned into the 11 serving columns."""
-    return C.clean_records(parsed(spark, folder, keep=tuple(keep)), mode=mode, keep=tuple(keep))
+def cleaned(
+    spark: SparkSession,
+    folder: str,
+    mode: str = "compat",
+    keep: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every message parsed and cleaned into serving columns (all 11 by default).
+
+    ``columns`` names the serving columns a job reads; only the payload
+    members behind them are parsed.
+    """
+    keep = tuple(keep)
+    msgs = messages(spark, folder).select(*dict.fromkeys((*keep, "value")))
+    return C.clean_messages(msgs, mode=mode, keep=keep, columns=columns)
 
 
 def parse_payload(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,42 +127,42 @@ def follower_count_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned rows per category over the whole topic."""
-    return P.category_counts(cleaned(spark, folder))
+    return P.category_counts(cleaned(spark, folder, columns=("category",)))
 
 
 def max_followers(spark: SparkSession, folder: str) -> DataFrame:
     """Largest cleaned follower count over the whole topic."""
-    return P.max_followers(cleaned(spark, folder))
+    return P.max_followers(cleaned(spark, folder, columns=("follower_count",)))
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and largest follower count per category."""
-    return P.category_summary(cleaned(spark, folder))
+    return P.category_summary(cleaned(spark, folder, columns=("category", "follower_count")))
 
 
 def distinct_posts_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct posts per category."""
-    return P.distinct_posts_per_category(cleaned(spark, folder))
+    return P.distinct_posts_per_category(cleaned(spark, folder, columns=("category", "unique_id")))
 
 
 def approx_distinct_posts_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct posts per category (HyperLogLog++)."""
-    return P.approx_distinct_posts_per_category(cleaned(spark, folder))
+    return P.approx_distinct_posts_per_category(cleaned(spark, folder, columns=("category", "unique_id")))
 
 
 def follower_quantiles_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of follower counts per category."""
-    return P.follower_quantiles_per_category(cleaned(spark, folder))
+    return P.follower_quantiles_per_category(cleaned(spark, folder, columns=("category", "follower_count")))
 
 
 def category_download_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of rows per category whose media was downloaded."""
-    return P.category_download_share(cleaned(spark, folder))
+    return P.category_download_share(cleaned(spark, folder, columns=("category", "downloaded")))
 
 
 def tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows carrying each tag."""
-    return P.tag_counts(cleaned(spark, folder))
+    return P.tag_counts(cleaned(spark, folder, columns=("tag_list",)))
 
 
 def cleaned_null_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,20 +145,20 @@ def running(aggregate: DataFrame, checkpoint: str, path: str) -> None:
 
 
 def category_counts(messages: DataFrame) -> DataFrame:
-    return P.category_counts(C.clean_messages(messages))
+    return P.category_counts(C.clean_messages(messages, columns=("category",)))
 
 
 def max_followers(messages: DataFrame) -> DataFrame:
-    return P.max_followers(C.clean_messages(messages))
+    return P.max_followers(C.clean_messages(messages, columns=("follower_count",)))
 
 
 def category_summary(messages: DataFrame) -> DataFrame:
-    return P.category_summary(C.clean_messages(messages))
+    return P.category_summary(C.clean_messages(messages, columns=("category", "follower_count")))
 
 
 def hourly_category_counts(messages: DataFrame) -> DataFrame:
     """Messages per UTC hour of client time and category; late messages count in their own hour."""
-    cleaned = C.clean_messages(messages, keep=("timestamp",))
+    cleaned = C.clean_messages(messages, keep=("timestamp",), columns=("category",))
     hour = F.date_trunc("hour", "timestamp").alias("hour_start")
     return cleaned.groupBy(hour, "category").agg(F.count(F.lit(1)).alias("count"))
 
