@@ -185,3 +185,38 @@ def decode_json(spark: SparkSession, folder: str) -> DataFrame:
     return messages(spark, folder).select(
         *KEY, decoded.isNull().alias("malformed"), F.to_json(decoded).alias("json")
     )
+
+
+# Follower-count bands for reach reports: lower bound (inclusive) and label.
+REACH_BANDS = ((1_000_000, "1M and more"), (1_000, "1k to under 1M"))
+
+
+def category_reach_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows per category and follower-count band.
+
+    Bands: ``no count`` (NULL), ``under 1k``, ``1k to under 1M`` and
+    ``1M and more``, on the 32-bit cleaned count.
+    """
+    rows = cleaned(spark, folder, columns=("category", "follower_count"))
+    count = F.col("follower_count")
+    band = F.when(count.isNull(), F.lit("no count"))
+    for bound, label in REACH_BANDS:
+        band = band.when(count >= bound, F.lit(label))
+    band = band.otherwise(F.lit("under 1k"))
+    return rows.groupBy("category", band.alias("band")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def post_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post: messages, distinct cleaned versions, first and last client time.
+
+    A post re-sent unchanged (client retries) has one version; edits add
+    versions. Posts with a NULL ``unique_id`` are left out.
+    """
+    rows = cleaned(spark, folder, keep=("timestamp",)).where(F.col("unique_id").isNotNull())
+    version = F.struct(*[F.col(c) for c in C.SERVING_COLUMNS if c != "unique_id"])
+    return rows.groupBy("unique_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct(version).alias("versions"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )

@@ -404,3 +404,25 @@ CLEANED_REQUESTS_SQL = (
     + _COMPAT_CLEAN
     + "\nFROM accepted"
 )
+
+# --- reach and versions -------------------------------------------------------
+
+REACH_BANDS_SQL = CLEANED_CTE + """
+SELECT category,
+  CASE WHEN follower_count IS NULL THEN 'no count' WHEN follower_count >= 1000000 THEN '1M and more'
+       WHEN follower_count >= 1000 THEN '1k to under 1M' ELSE 'under 1k' END AS band,
+  COUNT(*) AS rows
+FROM cleaned GROUP BY 1, 2"""
+
+POST_VERSIONS_SQL = CLEANED_CTE + """
+, versions AS (
+  SELECT unique_id, COUNT(*) AS versions FROM (
+    SELECT DISTINCT unique_id, ind, title, description, follower_count, tag_list, is_image_or_video,
+      image_src, downloaded, save_location, category
+    FROM cleaned WHERE unique_id IS NOT NULL
+  ) GROUP BY unique_id
+)
+SELECT c.unique_id, COUNT(*) AS messages, ANY_VALUE(v.versions) AS versions,
+  MIN(c."timestamp") AS first_seen, MAX(c."timestamp") AS last_seen
+FROM cleaned c JOIN versions v USING (unique_id)
+GROUP BY c.unique_id"""
