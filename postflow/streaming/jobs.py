@@ -88,13 +88,24 @@ def load_from_progress(messages: DataFrame, commits: DataFrame, checkpoint: str,
     run_to_end(cleaned.writeStream.foreachBatch(batch_writer(path)), checkpoint)
 
 
-def dedup_load(messages: DataFrame, checkpoint: str, path: str) -> None:
+# Salt buckets for deduplicating copies: the copies of one payload are first
+# deduplicated within each bucket, so a payload sent very often is spread over
+# this many tasks before the final deduplication sees at most this many copies.
+DEDUP_SALT_BUCKETS = 64
+
+
+def dedup_load(messages: DataFrame, checkpoint: str, path: str, salt_buckets: int = DEDUP_SALT_BUCKETS) -> None:
     """Load each distinct payload once, dropping later copies across batches and restarts.
 
-    The state holds one SHA-256 digest per payload seen, not the payload.
+    Deduplication runs in two steps, both kept in the checkpointed state:
+    first per (digest, salt), where the salt is a hash of the message's
+    position, then per digest. A payload re-sent a million times is thus
+    thinned out across ``salt_buckets`` tasks instead of being shuffled into
+    one. The state holds SHA-256 digests, not payloads.
     """
-    keyed = messages.withColumn("_digest", S.payload_digest(F.col("value")))
-    unique = keyed.dropDuplicates(["_digest"]).drop("_digest")
+    salt = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(salt_buckets))
+    keyed = messages.withColumns({"_digest": S.payload_digest(F.col("value")), "_salt": salt})
+    unique = keyed.dropDuplicates(["_digest", "_salt"]).dropDuplicates(["_digest"]).drop("_digest", "_salt")
     cleaned = C.clean_messages(unique)
     run_to_end(cleaned.writeStream.foreachBatch(batch_writer(path)), checkpoint)
 
