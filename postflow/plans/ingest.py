@@ -35,10 +35,10 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
     return V.accepted_records(validated(spark, folder))
 
 
-def reject_records(spark: SparkSession, folder: str) -> DataFrame:
+def reject_records(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Rejected requests with body and every reason; also kept in a quarantine table."""
     rejected = V.rejected_records(validated(spark, folder))
-    path = f"{run_folder(spark, 'reject_records')}/quarantine"
+    path = quarantine or f"{run_folder(spark, 'reject_records')}/quarantine"
     serving.replace_table(rejected, path)
     return spark.read.parquet(path)
 
@@ -67,10 +67,10 @@ def encode_json(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.select("request_id", _encode_json(CONTRACT_FIELDS).alias("value"))
 
 
-def publish_topic(spark: SparkSession, folder: str) -> DataFrame:
+def publish_topic(spark: SparkSession, folder: str, topic_path: str | None = None) -> DataFrame:
     """Publish every accepted request to a new topic and return the topic's messages."""
     encoded = encode_json(spark, folder)
-    path = f"{run_folder(spark, 'publish_topic')}/topic"
+    path = topic_path or f"{run_folder(spark, 'publish_topic')}/topic"
     messages = topic.assign_offsets(
         encoded, order_by="request_id", topic=DEFAULT_TOPIC, partitions=DEFAULT_PARTITIONS
     )
@@ -84,14 +84,15 @@ def clean_accepted_requests(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean_records(accepted, keep=("request_id",))
 
 
-def ingest_validate_publish(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_validate_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Validate every request, publish accepted ones, quarantine the rest.
 
     The validation is written once to a staging table so the three outputs
     (topic messages, quarantine, per-request verdicts) read it instead of
-    validating again. Returns one verdict row per distinct request.
+    validating again. Returns one verdict row per distinct request. Outputs
+    go under ``root`` (``validated``, ``topic``, ``quarantine``).
     """
-    root = run_folder(spark, "ingest_validate_publish")
+    root = root or run_folder(spark, "ingest_validate_publish")
     serving.replace_table(validated(spark, folder), f"{root}/validated")
     checked = spark.read.parquet(f"{root}/validated")
     accepted = V.accepted_records(checked).select(

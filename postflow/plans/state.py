@@ -36,7 +36,7 @@ def latest_post_state(spark: SparkSession, folder: str) -> DataFrame:
     return latest_state(cleaned(spark, folder, keep=("timestamp", "partition", "offset")))
 
 
-def upsert_serving(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_serving(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge every post's latest state into the stale serving table by ``unique_id``.
 
     The merged rows are written as the new serving table (a new location:
@@ -45,7 +45,7 @@ def upsert_serving(spark: SparkSession, folder: str) -> DataFrame:
     target = read_table(spark, folder, "serving_posts").select(*SERVING_COLUMNS)
     updates = latest_post_state(spark, folder).select(*SERVING_COLUMNS)
     merged = S.merge_by_key(target, updates, "unique_id")
-    path = f"{run_folder(spark, 'upsert_serving')}/serving_posts"
+    path = target or f"{run_folder(spark, 'upsert_serving')}/serving_posts"
     serving.replace_table(merged, path)
     return spark.read.parquet(path)
 

@@ -2,8 +2,10 @@
 
 Each job streams ``topic_messages`` from the folder (the landing files of
 the topic), runs until it has caught up, and returns its sink table read
-back as a batch DataFrame. Checkpoints and sinks live in a new run folder
-under the session's checkpoint folder.
+back as a batch DataFrame. Checkpoints and sinks live under ``root``
+(``checkpoint``, ``sink`` or ``result``); rerunning with the same root
+resumes after the last committed batch. Without a root, a new run folder
+under the session's checkpoint folder is used.
 """
 
 from __future__ import annotations
@@ -23,76 +25,76 @@ def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return read_topic_stream(spark, folder, glob=TOPIC_FILES, max_files_per_trigger=max_files_per_trigger)
 
 
-def _running(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    root = run_folder(spark, name)
+def _running(spark: SparkSession, folder: str, name: str, build, root: str | None = None) -> DataFrame:
+    root = root or run_folder(spark, name)
     J.running(build(topic_stream(spark, folder)), f"{root}/checkpoint", f"{root}/result")
     return spark.read.parquet(f"{root}/result")
 
 
-def stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_category_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running count of cleaned messages per category."""
-    return _running(spark, folder, "stream_category_counts", J.category_counts)
+    return _running(spark, folder, "stream_category_counts", J.category_counts, root)
 
 
-def stream_max_followers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_max_followers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running maximum cleaned follower count."""
-    return _running(spark, folder, "stream_max_followers", J.max_followers)
+    return _running(spark, folder, "stream_max_followers", J.max_followers, root)
 
 
-def stream_category_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_category_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running count and maximum follower count per category."""
-    return _running(spark, folder, "stream_category_summary", J.category_summary)
+    return _running(spark, folder, "stream_category_summary", J.category_summary, root)
 
 
-def stream_hourly_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_category_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running count per hour of client time and category."""
-    return _running(spark, folder, "stream_hourly_category_counts", J.hourly_category_counts)
+    return _running(spark, folder, "stream_hourly_category_counts", J.hourly_category_counts, root)
 
 
-def stream_malformed_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_malformed_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running count of unreadable and incomplete payloads per partition."""
-    return _running(spark, folder, "stream_malformed_counts", J.malformed_counts)
+    return _running(spark, folder, "stream_malformed_counts", J.malformed_counts, root)
 
 
-def stream_latest_post_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_post_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Table of each post's latest cleaned record, kept current from the stream."""
-    return _running(spark, folder, "stream_latest_post_state", J.latest_state)
+    return _running(spark, folder, "stream_latest_post_state", J.latest_state, root)
 
 
-def stream_load(spark: SparkSession, folder: str) -> DataFrame:
+def stream_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream, clean and append every message to the streaming serving table."""
-    root = run_folder(spark, "stream_load")
+    root = root or run_folder(spark, "stream_load")
     J.load(topic_stream(spark, folder), f"{root}/checkpoint", path=f"{root}/sink")
     return serving.read_batches(spark, f"{root}/sink")
 
 
-def stream_load_restart(spark: SparkSession, folder: str) -> DataFrame:
+def stream_load_restart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Resume the stopped load from its progress log, loading only uncovered messages."""
-    root = run_folder(spark, "stream_load_restart")
+    root = root or run_folder(spark, "stream_load_restart")
     commits = read_table(spark, folder, "offset_commits")
     J.load_from_progress(topic_stream(spark, folder), commits, f"{root}/checkpoint", f"{root}/sink")
     return serving.read_batches(spark, f"{root}/sink")
 
 
-def stream_dedup_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_redeliveries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Streaming load that lets each distinct payload through once."""
-    root = run_folder(spark, "stream_dedup_redeliveries")
+    root = root or run_folder(spark, "stream_dedup_redeliveries")
     J.dedup_load(topic_stream(spark, folder), f"{root}/checkpoint", f"{root}/sink")
     return serving.read_batches(spark, f"{root}/sink")
 
 
-def stream_archive_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
+def stream_archive_parse_errors(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Side table of payloads the stream could not read, diverted during the load."""
-    root = run_folder(spark, "stream_archive_parse_errors")
+    root = root or run_folder(spark, "stream_archive_parse_errors")
     J.load_with_quarantine(
         topic_stream(spark, folder), f"{root}/checkpoint", f"{root}/sink", f"{root}/quarantine"
     )
     return serving.read_batches(spark, f"{root}/quarantine")
 
 
-def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
+def topic_archive(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Archive every raw payload from the earliest offset; return the archive read back."""
-    root = run_folder(spark, "topic_archive")
+    root = root or run_folder(spark, "topic_archive")
     J.archive(topic_stream(spark, folder), f"{root}/checkpoint", f"{root}/archive")
     return spark.read.schema("partition INT, offset BIGINT, body STRING").json(f"{root}/archive")
 

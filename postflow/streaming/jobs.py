@@ -185,3 +185,25 @@ def latest_state(messages: DataFrame) -> DataFrame:
     values = [c for c in SERVING_COLUMNS if c != "unique_id"]
     latest = S.latest_per_key(rows, "unique_id", ("last_timestamp", "partition", "offset"), values)
     return latest.select("unique_id", *values, "last_timestamp")
+
+
+def preview(
+    df: DataFrame,
+    *,
+    fmt: str = "console",
+    output_mode: str = "update",
+    query_name: str | None = None,
+    checkpoint: str | None = None,
+):
+    """Start a preview of a stream: rows printed (``console``) or kept in memory (``memory``).
+
+    Meant for looking at a stream while developing; the memory sink keeps
+    every output row on the driver, so it suits small aggregates only.
+    Returns the running ``StreamingQuery``; the caller stops it.
+    """
+    writer = df.writeStream.format(fmt).outputMode(output_mode)
+    if query_name:
+        writer = writer.queryName(query_name)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
