@@ -26,3 +26,18 @@ def empty_to_null(c) -> Column:
 def to_int32(c) -> Column:
     """Narrow to a 32-bit integer; values outside the range become NULL, never wrap."""
     return _col(c).try_cast("int")
+
+
+_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_hour(ts) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
+
+
+def utc_date(ts) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))

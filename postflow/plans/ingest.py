@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators import clean as C
 from postflow.operators import validate as V
+from postflow.functions.text import utc_hour
 from postflow.operators.encode import encode_json as _encode_json
 from postflow.schemas import CONTRACT_FIELDS
 from postflow.sources import serving, topic
@@ -53,7 +54,7 @@ def validation_error_counts(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Requests received, accepted and rejected per UTC hour."""
     checked = validated(spark, folder, ("request_id", "received_at", "body"))
-    hour = F.date_trunc("hour", "received_at").alias("hour_start")
+    hour = utc_hour("received_at").alias("hour_start")
     return checked.groupBy(hour).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("accepted"), F.lit(1))).alias("accepted"),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.payload import payload_text
+from postflow.functions.text import utc_hour
 from postflow.operators import clean as C
 from postflow.operators import profile as P
 from postflow.operators import state as S
@@ -170,7 +171,7 @@ def category_summary(messages: DataFrame) -> DataFrame:
 def hourly_category_counts(messages: DataFrame) -> DataFrame:
     """Messages per UTC hour of client time and category; late messages count in their own hour."""
     cleaned = C.clean_messages(messages, keep=("timestamp",), columns=("category",))
-    hour = F.date_trunc("hour", "timestamp").alias("hour_start")
+    hour = utc_hour("timestamp").alias("hour_start")
     return cleaned.groupBy(hour, "category").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -65,3 +65,40 @@ def test_preview_keeps_a_running_aggregate_in_memory(spark, tmp_path):
     finally:
         query.stop()
     assert total == spark.read.parquet(os.path.join(small(), "topic_messages.parquet")).count()
+
+
+def test_daily_windows_replace_their_days_and_cover_every_object(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    target = str(tmp_path / "serving")
+    objs = archive.objects(spark, small())
+    days = sorted({r.d for r in objs.select(F.to_date("last_modified").alias("d")).collect()})
+    first = dt.datetime.combine(days[0], dt.time())
+    for _ in range(2):
+        window = archive.load_window(spark, small(), first, first + dt.timedelta(days=1), target)
+    assert window.count() == objs.where(F.col("last_modified") < F.lit(first + dt.timedelta(days=1))).count()
+    for day in days[1:]:
+        start = dt.datetime.combine(day, dt.time())
+        archive.load_window(spark, small(), start, start + dt.timedelta(days=1), target)
+    assert spark.read.parquet(target).count() == objs.count()
+    with pytest.raises(ValueError):
+        archive.load_window(spark, small(), first + dt.timedelta(hours=1), first + dt.timedelta(days=1), target)
+
+
+def test_utc_buckets_do_not_follow_the_session_time_zone(spark):
+    import datetime as dt
+
+    from postflow.functions.text import utc_date, utc_hour
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 23, 40, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        row = df.select(utc_hour("ts").alias("h"), utc_date("ts").alias("d"),
+                        (utc_hour("ts").cast("long")).alias("epoch")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.epoch == int(dt.datetime(2026, 3, 1, 23, 0, tzinfo=dt.timezone.utc).timestamp())
+    assert row.d == dt.date(2026, 3, 1)
