@@ -28,14 +28,38 @@ def is_valid_payload(value) -> Column:
     return F.coalesce(F.is_valid_utf8(value.cast("string")), F.lit(False))
 
 
+# An object's text: optional white space, "{", anything, "}", white space.
+# The JSON parser stops after the first complete value, so this shape test
+# is what rejects an object followed by other text.
+_OBJECT_SHAPE = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
+
+
+def has_object_shape(text) -> Column:
+    """True when the text starts with ``{`` and ends with ``}`` (white space aside)."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(text.rlike(_OBJECT_SHAPE), F.lit(False))
+
+
 def is_json_object(text) -> Column:
     """True when the text is one complete JSON object, False otherwise (never NULL).
 
     Cut-off, empty and non-object documents (arrays, numbers, strings,
-    ``null``) are not objects.
+    ``null``) are not objects, nor is an object followed by other text.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return has_object_shape(text) & F.json_object_keys(text).isNotNull()
+
+
+def is_one_json_value(text) -> Column:
+    """True when the text is exactly one complete JSON value of any kind.
+
+    The text is wrapped in brackets and must form an array of one element,
+    which rejects empty text, cut-off documents and values followed by more
+    values or other text.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(text).isNotNull()
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
 
 
 def parse_payload_struct(text, schema: T.StructType) -> Column:
@@ -49,5 +73,5 @@ def parse_payload_struct(text, schema: T.StructType) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     # from_json already yields no field values for cut-off or non-object
-    # documents, so no separate object test (a second parse) is needed here.
-    return F.from_json(text, schema, PARSE_OPTIONS)
+    # documents; the cheap shape test adds objects followed by other text.
+    return F.when(has_object_shape(text), F.from_json(text, schema, PARSE_OPTIONS))

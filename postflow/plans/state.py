@@ -42,9 +42,9 @@ def upsert_serving(spark: SparkSession, folder: str, target: str | None = None)
     The merged rows are written as the new serving table (a new location:
     a job cannot overwrite the table it reads) and returned.
     """
-    target = read_table(spark, folder, "serving_posts").select(*SERVING_COLUMNS)
+    stale = read_table(spark, folder, "serving_posts").select(*SERVING_COLUMNS)
     updates = latest_post_state(spark, folder).select(*SERVING_COLUMNS)
-    merged = S.merge_by_key(target, updates, "unique_id")
+    merged = S.merge_by_key(stale, updates, "unique_id")
     path = target or f"{run_folder(spark, 'upsert_serving')}/serving_posts"
     serving.replace_table(merged, path)
     return spark.read.parquet(path)

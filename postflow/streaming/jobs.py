@@ -22,7 +22,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.payload import payload_text
+from postflow.functions.payload import is_json_object, payload_text
 from postflow.functions.text import utc_hour
 from postflow.operators import clean as C
 from postflow.operators import profile as P
@@ -118,10 +118,7 @@ def load_with_quarantine(messages: DataFrame, checkpoint: str, path: str, quaran
     of readable messages go to ``path``, and unreadable messages go, with
     partition, offset and the payload text, to ``quarantine``.
     """
-    text = payload_text("value")
-    flagged = messages.withColumn(
-        "_readable", F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-    )
+    flagged = messages.withColumn("_readable", is_json_object(payload_text("value")))
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()

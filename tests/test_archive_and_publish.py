@@ -108,3 +108,20 @@ def test_published_messages_parse_back_to_accepted_values(spark):
     parsed = C.parse_bodies(messages.select(F.col("value").cast("string").alias("body")), schema=RAW_SCHEMA)
     accepted = ingest.validate_records(spark, folder()).drop("request_id")
     assert Counter(tuple(r) for r in parsed.collect()) == Counter(tuple(r) for r in accepted.collect())
+
+
+def test_decode_flags_values_followed_by_more_text(spark, tmp_path):
+    from postflow.plans import records as R
+
+    payloads = [b'{"a": 1}', b'{"a": 1}}', b"42 43", b'{"a": 1} {"b": 2}', b'[1, 2]', b'"s"', b"null", b"", None,
+                b'{"a": 1} junk', b'  {"a": [1, 2.50, "x"]}  ']
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, "
+              "timestamp timestamp, timestampType int")
+    folder = tmp_path / "t"
+    folder.mkdir()
+    spark.createDataFrame([(None, p, "t", 0, i, None, 0) for i, p in enumerate(payloads)], schema) \
+        .write.parquet(str(folder / "topic_messages.parquet"))
+    got = {r.offset: (r.malformed, r.json) for r in R.decode_json(spark, str(folder)).collect()}
+    assert [got[i][0] for i in range(len(payloads))] == [
+        False, True, True, True, False, False, False, True, True, True, False]
+    assert json.loads(got[10][1]) == {"a": [1, 2.5, "x"]}

@@ -122,6 +122,8 @@ def test_parse_payload_damaged_forms(spark):
         b'{"title": "caf\xc3\xa9 \xff"}',
         None,
         b'\n  {\n "index": -3, "poster_name": "p", "title": null }\n',
+        b'{"index": 1} trailing text',
+        b'{"index": 1}}',
     ]
     schema = ("key binary, value binary, topic string, partition int, offset bigint, "
               "timestamp timestamp, timestampType int")
@@ -129,6 +131,6 @@ def test_parse_payload_damaged_forms(spark):
     rows = {r.offset: r for r in C.parse_messages(msgs).collect()}
     assert (rows[0]["index"], rows[0].title, rows[0].downloaded, rows[0].category) == (5, "349", None, "x")
     assert (rows[1]["index"], rows[1].title, rows[1].downloaded) == (None, '{"a":[1,true]}', None)
-    for i in (2, 3, 4, 5, 6, 7, 8, 9):
+    for i in (2, 3, 4, 5, 6, 7, 8, 9, 11):
         assert all(rows[i][f] is None for f in STREAM_SCHEMA.fieldNames()), i
     assert (rows[10]["index"], rows[10].poster_name, rows[10].title) == (-3, "p", None)
