@@ -28,16 +28,20 @@ def is_valid_payload(value) -> Column:
     return F.coalesce(F.is_valid_utf8(value.cast("string")), F.lit(False))
 
 
-# An object's text: optional white space, "{", anything, "}", white space.
-# The JSON parser stops after the first complete value, so this shape test
-# is what rejects an object followed by other text.
-_OBJECT_SHAPE = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
+# JSON's white-space characters.
+_JSON_SPACE = " \t\n\r"
 
 
 def has_object_shape(text) -> Column:
-    """True when the text starts with ``{`` and ends with ``}`` (white space aside)."""
+    """True when the text starts with ``{`` and ends with ``}`` (JSON white space aside).
+
+    The JSON parser stops after the first complete value, so this cheap test
+    (a trim and two character checks, no pattern matching) is what rejects
+    an object followed by other text.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(text.rlike(_OBJECT_SHAPE), F.lit(False))
+    core = F.btrim(text, F.lit(_JSON_SPACE))
+    return F.coalesce(core.startswith("{") & core.endswith("}"), F.lit(False))
 
 
 def is_json_object(text) -> Column:
