@@ -40,7 +40,7 @@ JOBS: dict[str, Job] = {
         name: getattr(state, name)
         for name in (
             "number_events", "dedup_redeliveries", "latest_post_state", "upsert_serving", "consumer_lag",
-            "late_messages",
+            "late_messages", "late_share_by_hour",
         )
     },
     **{

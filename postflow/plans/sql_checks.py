@@ -426,3 +426,16 @@ SELECT c.unique_id, COUNT(*) AS messages, ANY_VALUE(v.versions) AS versions,
   MIN(c."timestamp") AS first_seen, MAX(c."timestamp") AS last_seen
 FROM cleaned c JOIN versions v USING (unique_id)
 GROUP BY c.unique_id"""
+
+LATE_SHARE_BY_HOUR_SQL = """
+WITH seen AS (
+  SELECT partition, "offset", "timestamp",
+    MAX("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM topic_messages
+)
+SELECT partition, date_trunc('hour', "timestamp") AS hour_start, COUNT(*) AS messages,
+  COUNT(*) FILTER (WHERE "timestamp" < m) AS late,
+  MAX(CASE WHEN "timestamp" < m THEN epoch_us(m) - epoch_us("timestamp") END) AS max_lateness_us,
+  (COUNT(*) FILTER (WHERE "timestamp" < m))::DOUBLE / COUNT(*) AS late_share
+FROM seen GROUP BY 1, 2"""

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postflow.functions.text import utc_hour
+from postflow.operators.ordered import max_before
 
 from postflow.operators import state as S
 from postflow.plans.records import cleaned, messages
@@ -64,3 +68,22 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
 def number_events(spark: SparkSession, folder: str) -> DataFrame:
     """Gapless event numbers and archive object names in partition-then-offset order."""
     return TP.number_events(messages(spark, folder))
+
+
+def late_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition and UTC hour of client time: messages, late ones, their share and worst lateness.
+
+    A message is late as in ``late_messages``; it counts in the hour of its
+    own timestamp. Watching this per partition shows producers whose clocks
+    or delivery lag behind.
+    """
+    msgs = messages(spark, folder).select("partition", "offset", "timestamp")
+    seen = max_before(msgs, value="timestamp", tail="offset", scope=("partition",), out="_seen")
+    late = F.col("timestamp") < F.col("_seen")
+    lateness = F.when(late, F.unix_micros("_seen") - F.unix_micros("timestamp"))
+    grouped = seen.groupBy("partition", utc_hour("timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(lateness).alias("late"),
+        F.max(lateness).alias("max_lateness_us"),
+    )
+    return grouped.withColumn("late_share", F.col("late").cast("double") / F.col("messages"))

@@ -16,7 +16,7 @@ def small():
 
 
 def test_catalog_lists_every_job_with_a_description():
-    assert len(JOBS) == 59
+    assert len(JOBS) == 60
     assert all((fn.__doc__ or "").strip() for fn in JOBS.values())
 
 
