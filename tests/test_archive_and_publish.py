@@ -125,3 +125,25 @@ def test_decode_flags_values_followed_by_more_text(spark, tmp_path):
     assert [got[i][0] for i in range(len(payloads))] == [
         False, True, True, True, False, False, False, True, True, True, False]
     assert json.loads(got[10][1]) == {"a": [1, 2.5, "x"]}
+
+
+def test_numbered_objects_match_event_numbers_and_payloads(spark):
+    from postflow.plans import state
+
+    objects = {r.object_key: r for r in archive.archive_numbered_objects(spark, folder("odd")).collect()}
+    numbers = {(r.partition, r.offset): r.archive_key for r in state.number_events(spark, folder("odd")).collect()}
+    assert len(objects) == len(numbers)
+    topic = spark.read.parquet(os.path.join(folder("odd"), "topic_messages.parquet"))
+    payloads = {(r.partition, r.offset): r.value for r in topic.collect()}
+    for key, obj in objects.items():
+        assert numbers[(obj.partition, obj.offset)] == key
+        raw = payloads[(obj.partition, obj.offset)]
+        if raw is None:
+            assert obj.malformed and obj.body is None
+            continue
+        try:
+            expected = json.loads(bytes(raw).decode("utf-8"))
+        except ValueError:
+            assert obj.malformed and obj.body == bytes(raw).decode("utf-8", "replace")
+        else:
+            assert not obj.malformed and json.loads(obj.body) == expected
