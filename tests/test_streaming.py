@@ -148,3 +148,38 @@ def test_load_from_progress_skips_committed_ranges(spark, tmp_path):
     got = sorted((r.partition, r.offset) for r in serving.read_batches(spark, str(tmp_path / "sink")).collect())
     expected = [(0, o) for o in range(3, 6)] + [(1, o) for o in range(2, 6)] + [(2, o) for o in range(6)]
     assert got == expected
+
+
+def test_batch_replayed_after_a_crash_is_not_appended_twice(spark, landing, tmp_path):
+    folder, src = landing
+    ck, sink = tmp_path / "ck", str(tmp_path / "sink")
+    J.load(stream(spark, folder), str(ck), path=sink)
+    # Simulate a crash after the last batch reached the sink but before its
+    # commit was recorded: the batch's commit entry (and its checksum file)
+    # is missing from the log.
+    last = max(int(p.name) for p in (ck / "commits").iterdir() if p.name.isdigit())
+    (ck / "commits" / str(last)).unlink()
+    checksum = ck / "commits" / f".{last}.crc"
+    if checksum.exists():
+        checksum.unlink()
+    J.load(stream(spark, folder), str(ck), path=sink)
+    assert (ck / "commits" / str(last)).exists()
+    assert rows(serving.read_batches(spark, sink)) == rows(C.clean_messages(src))
+
+
+def test_batch_resume_reads_from_committed_offsets(spark):
+    from postflow.sources.topic import committed_offsets, consumer_lag, messages_after_commits
+
+    msgs = spark.createDataFrame(
+        [(p, o) for p in (0, 1, 2) for o in range(5)], "partition int, offset bigint"
+    )
+    commits = spark.createDataFrame(
+        [(0, 0, 0, 2, True), (1, 0, 2, 4, False), (1, 0, 2, 4, False), (2, 1, 0, 1, True), (3, 1, 1, 3, True),
+         (4, 9, 0, 7, True)],
+        "batch_id bigint, partition int, start_offset bigint, end_offset bigint, committed boolean",
+    )
+    assert sorted(tuple(r) for r in committed_offsets(commits).collect()) == [(0, 2), (1, 3), (9, 7)]
+    fresh = sorted((r.partition, r.offset) for r in messages_after_commits(msgs, commits).collect())
+    assert fresh == [(0, 2), (0, 3), (0, 4), (1, 3), (1, 4)] + [(2, o) for o in range(5)]
+    lag = sorted(tuple(r) for r in consumer_lag(msgs, commits).collect())
+    assert lag == [(0, 5, 2, 3), (1, 5, 3, 2), (2, 5, 0, 5)]
