@@ -18,13 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 BATCH_COLUMN = "batch_id"
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``.
-
-    The source must not be the same table: a job cannot overwrite what it is
+def replace_table(
+    df: DataFrame,
+    path: str | None = None,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Replace the table at ``path`` (or the one named by ``options``) with ``df``.
+
+    Connectors that address tables by options, such as Cassandra
+    (``keyspace``, ``table``, ``confirm.truncate``), take no path. The
+    source must not be the same table: a job cannot overwrite what it is
     reading.
     """
-    df.write.format(fmt).options(**(options or {})).mode("overwrite").save(path)
+    writer = df.write.format(fmt).options(**(options or {})).mode("overwrite")
+    if path is None:
+        writer.save()
+    else:
+        writer.save(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:

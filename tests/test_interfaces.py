@@ -102,3 +102,13 @@ def test_utc_buckets_do_not_follow_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row.epoch == int(dt.datetime(2026, 3, 1, 23, 0, tzinfo=dt.timezone.utc).timestamp())
     assert row.d == dt.date(2026, 3, 1)
+
+
+def test_replace_table_by_options_only(spark, tmp_path):
+    from postflow.sources import serving
+
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    target = str(tmp_path / "t")
+    for _ in range(2):
+        serving.replace_table(df, fmt="parquet", options={"path": target})
+    assert sorted(r.x for r in spark.read.parquet(target).collect()) == [1, 2]
