@@ -1,8 +1,8 @@
 """Validation, encoding and publishing of ingest requests.
 
 The request log is shipped at least once, so rows sharing a ``request_id``
-are one request; they are collapsed first, on the request id and body only.
-Each distinct body is then validated once, in a single projection.
+are one request (its lines are identical copies); the verdicts are collapsed
+to one row per request id.
 """
 
 from __future__ import annotations
@@ -27,8 +27,15 @@ DEFAULT_PARTITIONS = 4
 
 
 def validated(spark: SparkSession, folder: str, columns=("request_id", "body")) -> DataFrame:
-    requests = read_table(spark, folder, "ingest_requests")
-    return V.validate_bodies(V.distinct_requests(requests, columns))
+    """Every distinct request with its verdict, reasons and typed values.
+
+    Bodies are validated where they are scanned, before repeated log lines
+    are collapsed: the validation then runs inside the scan's generated code
+    and parses each body once, and a repeated line (an identical copy)
+    validates to the same row.
+    """
+    requests = read_table(spark, folder, "ingest_requests").select(*columns)
+    return V.validate_bodies(requests).dropDuplicates(["request_id"])
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
