@@ -149,7 +149,11 @@ def follower_parse_diff(raw: DataFrame) -> DataFrame:
         "messages",
     )
     same = F.col("compat_count").cast("bigint").eqNullSafe(F.col("exact_count"))
-    return grouped.where(~same)
+    # The test also reads the message count so that it stays after the
+    # grouping: on the grouping key alone the optimizer would move it below
+    # the aggregate and evaluate (and parse) it once per message.
+    differs = F.when(F.col("messages") > 0, ~same).otherwise(F.lit(False))
+    return grouped.where(differs)
 
 
 def payload_health(text: Column) -> tuple[Column, Column]:
