@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.operators.state import non_null_group
 from postflow.schemas import SERVING_COLUMNS
 
 
@@ -24,9 +25,7 @@ def refresh_diff(old: DataFrame, new: DataFrame, key: str = "unique_id") -> Data
     row = F.struct(*[F.col(c) for c in SERVING_COLUMNS]).alias("_row")
 
     def tagged(df: DataFrame, side: int) -> DataFrame:
-        return df.where(F.col(key).isNotNull()).select(
-            F.col(key).alias("_key"), row, F.lit(side).alias("_side")
-        )
+        return df.select(F.col(key).alias("_key"), row, F.lit(side).alias("_side"))
 
     both = tagged(old, 0).unionByName(tagged(new, 1))
     per_row = both.groupBy("_key", "_row").agg(
@@ -38,6 +37,7 @@ def refresh_diff(old: DataFrame, new: DataFrame, key: str = "unique_id") -> Data
         F.sum("_new").alias("new_rows"),
         F.max((F.col("_old") != F.col("_new")).cast("int")).alias("_differs"),
     )
+    per_key = per_key.where(non_null_group("_key", "old_rows"))
     status = (
         F.when(F.col("old_rows") == 0, "added")
         .when(F.col("new_rows") == 0, "removed")
@@ -54,11 +54,10 @@ def refresh_diff(old: DataFrame, new: DataFrame, key: str = "unique_id") -> Data
 
 def count_mismatch(batch: DataFrame, stream: DataFrame, key: str = "unique_id") -> DataFrame:
     """Per non-NULL key whose row counts differ: rows on the batch and stream side."""
-    both = batch.where(F.col(key).isNotNull()).select(key, F.lit(0).alias("_side")).unionByName(
-        stream.where(F.col(key).isNotNull()).select(key, F.lit(1).alias("_side"))
-    )
+    both = batch.select(key, F.lit(0).alias("_side")).unionByName(stream.select(key, F.lit(1).alias("_side")))
     counted = both.groupBy(key).agg(
         F.count(F.when(F.col("_side") == 0, F.lit(1))).alias("batch_rows"),
         F.count(F.when(F.col("_side") == 1, F.lit(1))).alias("stream_rows"),
     )
-    return counted.where(F.col("batch_rows") != F.col("stream_rows"))
+    differs = F.when(F.col("batch_rows") != F.col("stream_rows"), F.col(key).isNotNull()).otherwise(F.lit(False))
+    return counted.where(differs)

@@ -58,11 +58,12 @@ def follower_quantiles_per_category(cleaned: DataFrame, accuracy: int = 1000) ->
     ``percentile_approx`` keeps a bounded sketch per group; with the given
     accuracy the rank error is at most ``1 / accuracy`` of the group size.
     """
-    counted = cleaned.where(F.col("follower_count").isNotNull())
+    # NULL counts are skipped by both aggregates; groups without any count
+    # are dropped after grouping, so no filter re-reads the parsed column.
     q = F.percentile_approx("follower_count", [0.5, 0.9], accuracy)
-    return counted.groupBy("category").agg(
-        F.count(F.lit(1)).alias("counted"), q.alias("_q")
-    ).select(
+    return cleaned.groupBy("category").agg(
+        F.count("follower_count").alias("counted"), q.alias("_q")
+    ).where(F.col("counted") > 0).select(
         "category",
         "counted",
         F.col("_q")[0].cast("int").alias("p50"),
@@ -87,7 +88,8 @@ def tag_counts(cleaned: DataFrame) -> DataFrame:
     tags = F.array_distinct(
         F.filter(F.transform(F.split("tag_list", ",", -1), lambda t: F.trim(t)), lambda t: t != "")
     )
-    exploded = cleaned.where(F.col("tag_list").isNotNull()).select(F.explode(tags).alias("tag"))
+    # A NULL list explodes to no rows, so no filter is needed.
+    exploded = cleaned.select(F.explode(tags).alias("tag"))
     return exploded.groupBy("tag").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -23,12 +23,25 @@ def latest_per_key(
     a key that holds a large share of the rows is reduced inside each task
     before anything is shuffled.
     """
-    src = df.where(F.col(key).isNotNull()) if drop_null_key else df
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values]))
-    picked = src.groupBy(key).agg(best.alias("_best"))
+    picked = df.groupBy(key).agg(best.alias("_best"))
+    if drop_null_key:
+        picked = picked.where(non_null_group(key, "_best"))
     return picked.select(key, *[F.col("_best").getField(c).alias(c) for c in [*order, *values]])
 
 
+def non_null_group(key: str, aggregate: str) -> Column:
+    """Keep groups whose ``key`` is not NULL, tested after the grouping.
+
+    A filter on a grouping key alone is moved below the aggregate by the
+    optimizer, where it would re-evaluate the key's expression (for a key
+    parsed from JSON, a second parse of every payload). Reading an aggregate
+    column in the same condition keeps the test after the grouping, where it
+    costs one check per group.
+    """
+    return F.when(F.col(aggregate).isNotNull(), F.col(key).isNotNull()).otherwise(F.lit(False))
+
+
 def merge_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Upsert ``updates`` (one row per key) into ``target`` by ``key``.
 

@@ -17,6 +17,7 @@ from postflow.functions.counts import expand_count_compat, expand_count_exact
 from postflow.functions.payload import is_one_json_value, payload_text
 from postflow.operators import clean as C
 from postflow.operators import profile as P
+from postflow.operators.state import non_null_group
 from postflow.schemas import SENTINELS, STREAM_SCHEMA
 from postflow.sources.tables import read_table
 
@@ -213,11 +214,12 @@ def post_versions(spark: SparkSession, folder: str) -> DataFrame:
     A post re-sent unchanged (client retries) has one version; edits add
     versions. Posts with a NULL ``unique_id`` are left out.
     """
-    rows = cleaned(spark, folder, keep=("timestamp",)).where(F.col("unique_id").isNotNull())
+    rows = cleaned(spark, folder, keep=("timestamp",))
     version = F.struct(*[F.col(c) for c in C.SERVING_COLUMNS if c != "unique_id"])
-    return rows.groupBy("unique_id").agg(
+    per_post = rows.groupBy("unique_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct(version).alias("versions"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
+    return per_post.where(non_null_group("unique_id", "messages"))
