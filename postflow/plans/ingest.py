@@ -1,7 +1,7 @@
 """Validation, encoding and publishing of ingest requests.
 
 The request log is shipped at least once, so rows sharing a ``request_id``
-are one request (its lines are identical copies); the verdicts are collapsed
+are one request (its lines are identical copies); the outcomes are collapsed
 to one row per request id.
 """
 
@@ -27,7 +27,7 @@ DEFAULT_PARTITIONS = 4
 
 
 def validated(spark: SparkSession, folder: str, columns=("request_id", "body")) -> DataFrame:
-    """Every distinct request with its verdict, reasons and typed values.
+    """Every distinct request with its outcome, reasons and typed values.
 
     Bodies are validated where they are scanned, before repeated log lines
     are collapsed: the validation then runs inside the scan's generated code
@@ -96,8 +96,8 @@ def ingest_validate_publish(spark: SparkSession, folder: str, root: str | None =
     """Validate every request, publish accepted ones, quarantine the rest.
 
     The validation is written once to a staging table so the three outputs
-    (topic messages, quarantine, per-request verdicts) read it instead of
-    validating again. Returns one verdict row per distinct request. Outputs
+    (topic messages, quarantine, per-request outcomes) read it instead of
+    validating again. Returns one outcome row per distinct request. Outputs
     go under ``root`` (``validated``, ``topic``, ``quarantine``).
     """
     root = root or run_folder(spark, "ingest_validate_publish")
@@ -111,9 +111,9 @@ def ingest_validate_publish(spark: SparkSession, folder: str, root: str | None =
     )
     topic.publish(messages, path=f"{root}/topic")
     serving.replace_table(V.rejected_records(checked), f"{root}/quarantine")
-    verdicts = checked.select(
+    outcomes = checked.select(
         "request_id",
         "accepted",
         F.when(F.col("accepted"), F.array().cast("array<string>")).otherwise(F.col("errors")).alias("errors"),
     )
-    return verdicts
+    return outcomes

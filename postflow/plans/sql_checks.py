@@ -359,10 +359,10 @@ def _reason(field: str) -> str:
     )
 
 
-_VERDICTS_CTE = (
+_OUTCOMES_CTE = (
     """WITH req AS (SELECT DISTINCT request_id, received_at, body FROM ingest_requests),
 obj AS (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj FROM req),
-verdicts AS (
+outcomes AS (
   SELECT request_id, received_at, body,
     CASE WHEN NOT is_obj THEN ['malformed'] ELSE list_filter(["""
     + ", ".join(_reason(f) for f in _RAW_FIELDS)
@@ -371,36 +371,36 @@ verdicts AS (
 )"""
 )
 
-ACCEPTED_REQUESTS_SQL = _VERDICTS_CTE + "\nSELECT request_id, " + ", ".join(
+ACCEPTED_REQUESTS_SQL = _OUTCOMES_CTE + "\nSELECT request_id, " + ", ".join(
     f"TRY_CAST(json_extract_string(body, '$.{f}') AS BIGINT) AS \"{f}\"" if f in ("index", "downloaded")
     else f"json_extract_string(body, '$.{f}') AS {f}"
     for f in _RAW_FIELDS
-) + "\nFROM verdicts WHERE len(errors) = 0"
+) + "\nFROM outcomes WHERE len(errors) = 0"
 
-REJECTED_REQUESTS_SQL = _VERDICTS_CTE + "\nSELECT request_id, body, errors FROM verdicts WHERE len(errors) > 0"
+REJECTED_REQUESTS_SQL = _OUTCOMES_CTE + "\nSELECT request_id, body, errors FROM outcomes WHERE len(errors) > 0"
 
-REJECTION_REASON_COUNTS_SQL = _VERDICTS_CTE + """
+REJECTION_REASON_COUNTS_SQL = _OUTCOMES_CTE + """
 SELECT reason, COUNT(*) AS requests FROM (
-  SELECT DISTINCT request_id, unnest(errors) AS reason FROM verdicts
+  SELECT DISTINCT request_id, unnest(errors) AS reason FROM outcomes
 ) GROUP BY reason"""
 
-HOURLY_INGEST_SQL = _VERDICTS_CTE + """
+HOURLY_INGEST_SQL = _OUTCOMES_CTE + """
 SELECT date_trunc('hour', received_at) AS hour_start, COUNT(*) AS requests,
   COUNT(*) FILTER (WHERE len(errors) = 0) AS accepted, COUNT(*) FILTER (WHERE len(errors) > 0) AS rejected
-FROM verdicts GROUP BY 1"""
+FROM outcomes GROUP BY 1"""
 
-REQUEST_VERDICTS_SQL = _VERDICTS_CTE + """
-SELECT request_id, len(errors) = 0 AS accepted, errors FROM verdicts"""
+REQUEST_OUTCOMES_SQL = _OUTCOMES_CTE + """
+SELECT request_id, len(errors) = 0 AS accepted, errors FROM outcomes"""
 
 CLEANED_REQUESTS_SQL = (
-    _VERDICTS_CTE
+    _OUTCOMES_CTE
     + ",\naccepted AS (\n  SELECT request_id, "
     + ", ".join(
         f"TRY_CAST(json_extract_string(body, '$.{f}') AS BIGINT) AS \"{f}\"" if f in ("index", "downloaded")
         else f"json_extract_string(body, '$.{f}') AS {f}"
         for f in _RAW_FIELDS
     )
-    + "\n  FROM verdicts WHERE len(errors) = 0\n)\nSELECT request_id,"
+    + "\n  FROM outcomes WHERE len(errors) = 0\n)\nSELECT request_id,"
     + _COMPAT_CLEAN
     + "\nFROM accepted"
 )

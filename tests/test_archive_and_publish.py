@@ -35,6 +35,7 @@ def test_scan_archive_files_reads_json_lines_and_one_object_per_file(spark, tmp_
 
 
 def test_inferred_scan_keeps_unreadable_bodies(spark):
+    # Archived bodies made up for the test.
     bodies = [
         ("events/0.json", '{"category": "a", "index": 1, "score": 1.5}'),
         ("events/1.json", '{"Category": "B", "index": "x"}'),
@@ -95,12 +96,12 @@ def test_assign_offsets_appends_after_existing_messages(spark):
 
 
 def test_ingest_validate_publish_outputs_agree(spark):
-    verdicts = ingest.ingest_validate_publish(spark, folder())
+    outcomes = ingest.ingest_validate_publish(spark, folder())
     accepted = ingest.validate_records(spark, folder())
-    assert verdicts.where("accepted").count() == accepted.count()
-    assert verdicts.where("accepted AND size(errors) > 0").count() == 0
-    assert verdicts.where("NOT accepted AND size(errors) = 0").count() == 0
-    assert verdicts.select("request_id").distinct().count() == verdicts.count()
+    assert outcomes.where("accepted").count() == accepted.count()
+    assert outcomes.where("accepted AND size(errors) > 0").count() == 0
+    assert outcomes.where("NOT accepted AND size(errors) = 0").count() == 0
+    assert outcomes.select("request_id").distinct().count() == outcomes.count()
 
 
 def test_published_messages_parse_back_to_accepted_values(spark):

@@ -64,6 +64,7 @@ def _row(**kw):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_clean_records_cases(spark, ansi):
+    # Records made up for the test, covering placeholders, paths and odd text.
     rows = [
         _row(index=1, title="No Title Data Available", description="No description available Story format",
              follower_count="User Info Error", image_src="Image src error.", save_location="Local save in /data/view",

@@ -40,6 +40,7 @@ def test_adhoc_sql_takes_named_parameters(spark):
 
 
 def test_refresh_from_one_object_per_file_archive(spark, tmp_path):
+    # Archive files made up for the test: one pretty-printed object, one compact.
     events = tmp_path / "events"
     events.mkdir()
     (events / "0.json").write_text(

@@ -89,6 +89,7 @@ def test_running_aggregates_equal_batch(spark, landing, tmp_path, build, batch):
 
 
 def test_latest_state_ignores_late_message_in_later_batch(spark, tmp_path):
+    # Two messages made up for the test: a newer record, then a late, older one.
     t = dt.datetime(2026, 3, 2)
     new = [(None, b'{"unique_id": "p", "title": "new"}', "t", 0, 0, t, 0)]
     late = [(None, b'{"unique_id": "p", "title": "old"}', "t", 0, 1, t - dt.timedelta(days=1), 0)]

@@ -9,6 +9,7 @@ from postflow.operators import validate as V
 from postflow.operators.encode import encode_json
 from postflow.schemas import CONTRACT_FIELDS, RAW_SCHEMA
 
+# A post record made up for the test.
 GOOD = {
     "category": "woodwork", "index": 7, "unique_id": "u1", "title": "", "description": "No description available Story format",
     "follower_count": "25k", "tag_list": "a,b", "is_image_or_video": "image", "image_src": "Image src error.",
