@@ -66,6 +66,18 @@ def is_one_json_value(text) -> Column:
     return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
 
 
+def parse_one_json_value(text) -> Column:
+    """The text's JSON value as a VARIANT, or NULL unless it is exactly one complete value.
+
+    One parse does both jobs: the text is wrapped in brackets and parsed as
+    an array, which must hold exactly one element; that element is the
+    value. Cut-off text, empty text and values followed by more text fail.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(items) == 1, items[0])
+
+
 def parse_payload_struct(text, schema: T.StructType) -> Column:
     """Permissive parse of the text into ``schema``.
 

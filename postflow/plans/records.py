@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.functions.counts import expand_count_compat, expand_count_exact
-from postflow.functions.payload import is_one_json_value, payload_text
+from postflow.functions.payload import parse_one_json_value, payload_text
 from postflow.operators import clean as C
 from postflow.operators import profile as P
 from postflow.operators.state import non_null_group
@@ -182,8 +182,7 @@ def decode_json(spark: SparkSession, folder: str) -> DataFrame:
     Every member is kept, unknown ones included; ``malformed`` marks payloads
     that are not one complete JSON value (then ``json`` is NULL).
     """
-    text = payload_text("value")
-    decoded = F.when(is_one_json_value(text), F.try_parse_json(text))
+    decoded = parse_one_json_value(payload_text("value"))
     return messages(spark, folder).select(
         *KEY, decoded.isNull().alias("malformed"), F.to_json(decoded).alias("json")
     )
