@@ -29,7 +29,8 @@ def read_topic(
     """Every message of the topic from its earliest offset, as a batch.
 
     ``starting_offsets`` (partition -> offset) starts partitions later, as a
-    consumer resuming from committed progress does.
+    consumer resuming from committed progress does; partitions not named
+    start at their earliest offset.
     """
     if kafka is not None:
         reader = spark.read.format("kafka").options(**kafka)
@@ -38,7 +39,11 @@ def read_topic(
         else:
             reader = reader.option("startingOffsets", "earliest")
         return reader.load()
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    messages = spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    if starting_offsets:
+        starts = F.create_map(*[F.lit(v) for p, o in starting_offsets.items() for v in (int(p), int(o))])
+        messages = messages.where(F.col("offset") >= F.coalesce(starts[F.col("partition")], F.lit(0)))
+    return messages
 
 
 def read_topic_stream(

@@ -113,3 +113,15 @@ def test_replace_table_by_options_only(spark, tmp_path):
     for _ in range(2):
         serving.replace_table(df, fmt="parquet", options={"path": target})
     assert sorted(r.x for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def test_read_topic_from_given_offsets(spark):
+    from postflow.sources.topic import read_topic
+
+    path = os.path.join(small(), "topic_messages.parquet")
+    everything = read_topic(spark, path)
+    later = read_topic(spark, path, starting_offsets={0: 10, 2: 1000})
+    expected = everything.where("(partition = 0 AND offset >= 10) OR (partition = 2 AND offset >= 1000) "
+                                "OR partition NOT IN (0, 2)")
+    assert sorted(map(tuple, later.select("partition", "offset").collect())) == \
+        sorted(map(tuple, expected.select("partition", "offset").collect()))
