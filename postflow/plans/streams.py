@@ -10,8 +10,11 @@ under the session's checkpoint folder is used.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from postflow.schemas import TOPIC_SCHEMA
+
 from postflow.sources import serving
 from postflow.sources.tables import read_table
 from postflow.sources.topic import read_topic_stream
@@ -25,10 +28,22 @@ def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return read_topic_stream(spark, folder, glob=TOPIC_FILES, max_files_per_trigger=max_files_per_trigger)
 
 
-def _running(spark: SparkSession, folder: str, name: str, build, root: str | None = None) -> DataFrame:
+def _running(
+    spark: SparkSession, folder: str, name: str, build, root: str | None = None, keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Run a running aggregate to the end of the topic and return its current result.
+
+    With ``keys`` only changed groups are written per micro-batch and the
+    result is folded by key. If the topic had no messages at all, no batch
+    ran and the result is the same aggregate over no rows.
+    """
     root = root or run_folder(spark, name)
-    J.running(build(topic_stream(spark, folder)), f"{root}/checkpoint", f"{root}/result")
-    return spark.read.parquet(f"{root}/result")
+    result = f"{root}/result"
+    J.running(build(topic_stream(spark, folder)), f"{root}/checkpoint", result, changed_only=bool(keys))
+    try:
+        return serving.read_latest_batches(spark, result, keys) if keys else spark.read.parquet(result)
+    except AnalysisException:
+        return build(spark.createDataFrame([], TOPIC_SCHEMA))
 
 
 def stream_category_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -48,7 +63,9 @@ def stream_category_summary(spark: SparkSession, folder: str, root: str | None =
 
 def stream_hourly_category_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running count per hour of client time and category."""
-    return _running(spark, folder, "stream_hourly_category_counts", J.hourly_category_counts, root)
+    return _running(
+        spark, folder, "stream_hourly_category_counts", J.hourly_category_counts, root, ("hour_start", "category")
+    )
 
 
 def stream_malformed_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -58,7 +75,7 @@ def stream_malformed_counts(spark: SparkSession, folder: str, root: str | None =
 
 def stream_latest_post_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Table of each post's latest cleaned record, kept current from the stream."""
-    return _running(spark, folder, "stream_latest_post_state", J.latest_state, root)
+    return _running(spark, folder, "stream_latest_post_state", J.latest_state, root, ("unique_id",))
 
 
 def stream_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

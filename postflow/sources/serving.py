@@ -6,6 +6,8 @@
 * ``write_batch``: one micro-batch is written under its batch id, replacing
   an earlier attempt of the same batch, so a replayed batch never adds a
   second copy.
+* ``read_latest_batches``: the current table of a stream that writes only
+  changed groups per batch.
 * ``append_jdbc``: rows are appended to a relational table over JDBC.
 """
 
@@ -14,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
 
@@ -62,6 +65,19 @@ def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     return reader.load(path).drop(BATCH_COLUMN)
 
 
+def read_latest_batches(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Fold a table of per-batch changes: for each key, its row from the latest batch.
+
+    Streaming jobs in update mode write only the groups a micro-batch
+    changed, under that batch's id; this gives the current table. The fold is
+    one partial aggregate per key.
+    """
+    df = spark.read.parquet(path)
+    values = [c for c in df.columns if c not in (*keys, BATCH_COLUMN)]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_row"))
+    return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in values])
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
     """Append rows to a relational table over JDBC (driver, user, password in ``properties``).
 

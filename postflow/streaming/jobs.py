@@ -147,9 +147,20 @@ def archive(messages: DataFrame, checkpoint: str, path: str) -> None:
     run_to_end(writer, checkpoint)
 
 
-def running(aggregate: DataFrame, checkpoint: str, path: str) -> None:
-    """Keep ``path`` equal to the running aggregate over all messages so far."""
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(snapshot_writer(path))
+def running(aggregate: DataFrame, checkpoint: str, path: str, changed_only: bool = False) -> None:
+    """Keep ``path`` equal to the running aggregate over all messages so far.
+
+    By default each micro-batch replaces ``path`` with the complete result,
+    which suits results with few groups (per category, per partition). With
+    ``changed_only`` the query runs in update mode and each micro-batch
+    writes only the groups it changed, under its batch id; read the current
+    result with ``serving.read_latest_batches``. That suits results whose
+    groups grow with the data (per post, per hour).
+    """
+    if changed_only:
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(batch_writer(path))
+    else:
+        writer = aggregate.writeStream.outputMode("complete").foreachBatch(snapshot_writer(path))
     run_to_end(writer, checkpoint)
 
 

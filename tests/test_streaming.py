@@ -184,3 +184,28 @@ def test_batch_resume_reads_from_committed_offsets(spark):
     assert fresh == [(0, 2), (0, 3), (0, 4), (1, 3), (1, 4)] + [(2, o) for o in range(5)]
     lag = sorted(tuple(r) for r in consumer_lag(msgs, commits).collect())
     assert lag == [(0, 5, 2, 3), (1, 5, 3, 2), (2, 5, 0, 5)]
+
+
+def test_changed_groups_fold_to_the_running_result(spark, landing, tmp_path):
+    folder, src = landing
+    out = str(tmp_path / "out")
+    J.running(J.latest_state(stream(spark, folder)), str(tmp_path / "ck"), out, changed_only=True)
+    assert len([p for p in os.listdir(out) if p.startswith("batch_id=")]) == 5
+    got = serving.read_latest_batches(spark, out, ("unique_id",))
+    expected = state_plans.latest_state(C.clean_messages(src, keep=("timestamp", "partition", "offset")))
+    assert rows(got) == rows(expected)
+    hourly = str(tmp_path / "hourly")
+    J.running(J.hourly_category_counts(stream(spark, folder)), str(tmp_path / "ck2"), hourly, changed_only=True)
+    folded = serving.read_latest_batches(spark, hourly, ("hour_start", "category"))
+    assert sum(r["count"] for r in folded.collect()) == src.count()
+
+
+def test_empty_topic_gives_the_aggregate_over_no_rows(spark, tmp_path):
+    from postflow.plans import streams
+
+    empty = tmp_path / "empty"
+    spark.createDataFrame([], TOPIC_COLUMNS).write.parquet(str(empty / "topic_messages.parquet"))
+    (row,) = streams.stream_max_followers(spark, str(empty)).collect()
+    assert row.max_follower_count is None
+    assert streams.stream_category_counts(spark, str(empty)).count() == 0
+    assert streams.stream_latest_post_state(spark, str(empty)).count() == 0
