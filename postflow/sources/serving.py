@@ -78,6 +78,16 @@ def read_latest_batches(spark: SparkSession, path: str, keys: Sequence[str]) ->
     return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in values])
 
 
+def compact_batches(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> DataFrame:
+    """Write the folded current table of a per-batch change table to ``target``.
+
+    Run it from time to time (to a new location, then point readers at it)
+    so that reads no longer fold the whole history of batches.
+    """
+    replace_table(read_latest_batches(spark, path, keys), target)
+    return spark.read.parquet(target)
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
     """Append rows to a relational table over JDBC (driver, user, password in ``properties``).
 

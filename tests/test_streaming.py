@@ -209,3 +209,11 @@ def test_empty_topic_gives_the_aggregate_over_no_rows(spark, tmp_path):
     assert row.max_follower_count is None
     assert streams.stream_category_counts(spark, str(empty)).count() == 0
     assert streams.stream_latest_post_state(spark, str(empty)).count() == 0
+
+
+def test_compacting_a_change_table_keeps_the_current_rows(spark, tmp_path):
+    changes = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    serving.write_batch(changes, str(tmp_path / "log"), 0)
+    serving.write_batch(spark.createDataFrame([("a", 5), (None, 7)], "k string, v int"), str(tmp_path / "log"), 1)
+    compacted = serving.compact_batches(spark, str(tmp_path / "log"), ("k",), str(tmp_path / "current"))
+    assert sorted(map(tuple, compacted.collect()), key=str) == sorted([("a", 5), ("b", 2), (None, 7)], key=str)
