@@ -49,9 +49,10 @@ def is_json_object(text) -> Column:
 
     Cut-off, empty and non-object documents (arrays, numbers, strings,
     ``null``) are not objects, nor is an object followed by other text.
+    The shape test is cheap; the completeness test tokenizes the text once.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return has_object_shape(text) & F.json_object_keys(text).isNotNull()
+    return has_object_shape(text) & is_one_json_value(text)
 
 
 def is_one_json_value(text) -> Column:

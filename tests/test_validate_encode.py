@@ -48,6 +48,9 @@ CASES = [
     (18, "null", ["malformed"]),
     (19, "42", ["malformed"]),
     (20, body(title={"a": 1}, tag_list=["x"]), ["type:title", "type:tag_list"]),
+    (21, body() + "}", ["malformed"]),
+    (22, body() + " " + body(), ["malformed"]),
+    (23, "\n " + body() + "\n", []),
 ]
 
 
