@@ -217,3 +217,11 @@ def test_compacting_a_change_table_keeps_the_current_rows(spark, tmp_path):
     serving.write_batch(spark.createDataFrame([("a", 5), (None, 7)], "k string, v int"), str(tmp_path / "log"), 1)
     compacted = serving.compact_batches(spark, str(tmp_path / "log"), ("k",), str(tmp_path / "current"))
     assert sorted(map(tuple, compacted.collect()), key=str) == sorted([("a", 5), ("b", 2), (None, 7)], key=str)
+
+
+def test_stream_load_with_exact_counts_equals_batch(spark, landing, tmp_path):
+    folder, src = landing
+    J.load(stream(spark, folder), str(tmp_path / "ck"), path=str(tmp_path / "sink"), mode="exact")
+    got = serving.read_batches(spark, str(tmp_path / "sink"))
+    assert dict(got.dtypes)["follower_count"] == "bigint"
+    assert rows(got) == rows(C.clean_messages(src, mode="exact"))
