@@ -5,8 +5,8 @@ copies that its source's target allows; what remains of the target is filled by
 a sample. Documents are ranked by their random odds divided by their odds of
 inclusion (Pareto order sampling), and taken in that order while they fit into the
 words that remain, so the size of the sample is fixed while probabilities
-differ: longer documents, which carry more context, have higher odds. One more document
-per source, the one whose size fits best, closes the gap that is left.
+differ: longer documents, which carry more context, have higher odds. Where the next one
+is too long, the documents that follow it close the gap as far as they fit.
 
 The random number of a document comes from a hash of its id and text, so reruns
 agree. No source is sorted in one task: ranks are counted in narrow bands, and
@@ -28,6 +28,8 @@ from postflow.llm.common import broadcast_if_small, n_words, staged
 
 #: Bands per unit of the rank's logarithm.
 BANDS = 4096
+#: Documents after the end of a source's sample that may close its gap.
+CLOSING = 256
 
 
 def sized(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
@@ -82,11 +84,20 @@ def _rank(size: Column, u: Column, left: Column, source_size: Column, docs: Colu
     return F.log(u / (1 - u)) - F.log(share / (1 - share) * longer)
 
 
+def _fill(documents: Column, gap: Column) -> Column:
+    """The random numbers of those ``documents`` that, taken in order, still fit into ``gap`` words."""
+    fits = lambda seen, d: F.struct((seen["gap"] - d["size"]).alias("gap"), F.concat(seen["u"], F.array(d["u"])).alias("u"))
+    return F.aggregate(
+        documents, F.struct(gap.cast("double").alias("gap"), F.array().cast("array<double>").alias("u")),
+        lambda seen, d: F.when(d["size"] <= seen["gap"], fits(seen, d)).otherwise(seen), lambda seen: seen["u"],
+    )
+
+
 def mix_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with ``whole`` copies for every document and where the sample ends.
 
-    The sample takes the ranks up to ``last_rank`` and the document whose random
-    number is ``closing``.
+    The sample takes the ranks up to ``last_rank`` and the documents whose random
+    numbers are in ``closing``.
 
     ``sizes`` and ``targets`` are read more than once; stage them first.
     """
@@ -125,12 +136,13 @@ def mix_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         )
     )
     ends = broadcast_if_small(staged(ends, "mix_ends"))
-    misses = F.abs(F.col("size") - F.col("_gap"))
+    next_ranks = Window.partitionBy("_source").orderBy("rank")
     closing = (
         ranked.join(ends, ranked["source"].eqNullSafe(ends["_source"]))
-        .where((F.col("rank") > F.col("last_rank") + 1e-12) & (misses < F.col("_gap")))
-        .groupBy("_source").agg(F.min_by("u", F.struct(misses, F.col("u"))).alias("closing"))
-        .withColumnRenamed("_source", "_of")
+        .where((F.col("rank") > F.col("last_rank") + 1e-12) & (F.col("size") <= F.col("_gap")))
+        .withColumn("_n", F.row_number().over(next_ranks)).where(F.col("_n") <= CLOSING)
+        .groupBy("_source").agg(F.first("_gap").alias("_gap"), F.sort_array(F.collect_list(F.struct("rank", "size", "u"))).alias("next"))
+        .select(F.col("_source").alias("_of"), _fill(F.col("next"), F.col("_gap")).alias("closing"))
     )
     return (
         targets.join(ends, targets["source"].eqNullSafe(ends["_source"]), "left")
@@ -143,7 +155,7 @@ def copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     """``sizes`` with its source's figures and the ``copies`` that the mix takes of each document."""
     plan = plan.withColumnRenamed("source", "_source")
     rank = _rank(F.col("size"), F.col("u"), F.col("_left"), F.col("source_size"), F.col("docs"))
-    in_sample = F.coalesce(rank <= F.col("last_rank") + 1e-12, F.lit(False)) | F.coalesce(F.col("u") == F.col("closing"), F.lit(False))
+    in_sample = F.coalesce(rank <= F.col("last_rank") + 1e-12, F.lit(False)) | F.coalesce(F.array_contains("closing", F.col("u")), F.lit(False))
     sampled = (F.col("size") > 0) & (F.col("_left") >= 1) & in_sample
     return (
         sizes.join(broadcast_if_small(plan), sizes["source"].eqNullSafe(F.col("_source")))

@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
 A bounded sample of labelled documents are the examples. Documents are vectors of
-TF-IDF weights over the terms that tell the two labels apart in the sample; how rare a
+TF-IDF weights over the terms (words and word beginnings) that tell toxic ones apart in the sample; how rare a
 term is, is counted over all documents. A document's nearest examples by exact cosine
 vote, each with its similarity, and a share of the sample's base rate calibrates
 the result. The neighbours are given as evidence.
@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,30 +30,45 @@ from pyspark.sql import functions as F
 
 #: Labelled documents used as examples, and terms that make up the vectors, at most.
 MAX_EXAMPLES = 10_000
-MAX_TERMS = 512
-#: Standard errors by which a term's log odds must exceed those of the sample.
-LEAST_EVIDENCE = 3.0
+MAX_TERMS = 4_096
+#: Share of toxic documents among those with a term that makes it telling.
+LEAST_SHARE = 0.75
 NEIGHBOURS = 15
 BLOCK = 64
 #: Weight of the base rate in the vote, in neighbours of similarity 1.
 PRIOR_WEIGHT = 0.5
 
+#: Lengths of the word beginnings that count as terms.
+STEMS = (4, 5, 6)
+
 _TERM = re.compile(r"[^\W\d_]+")
 
 
-def terms(text: str | None) -> list[str]:
-    return _TERM.findall((text or "").lower())
+def terms(text: str | None, wanted: Container[str] | None = None) -> dict[str, int]:
+    """How often each term occurs: words and their beginnings, which inflected forms share.
+
+    Only ``wanted`` terms are returned if given.
+    """
+    found: dict[str, int] = {}
+    for word, n in Counter(_TERM.findall((text or "").lower())).items():
+        for term in {word, *(word[:k] for k in STEMS)}:
+            if wanted is None or term in wanted:
+                found[term] = found.get(term, 0) + n
+    return found
 
 
-def telling_terms(counts: DataFrame, toxic: int, other: int) -> list[str]:
-    """Terms that occur in clearly more of the toxic examples.
+def telling_terms(counts: DataFrame) -> list[str]:
+    """Terms of which surely most occurrences are in toxic examples.
 
-    ``counts`` has for each term the number of toxic and other examples with it.
+    ``counts`` has for each term the number of toxic and other examples with it. The
+    share of toxic ones is taken at the lower end of its 95 % interval (Wilson's), so
+    rare terms need to be purer.
     """
-    a, b = F.col("toxic") + 0.5, F.col("other") + 0.5
-    odds = F.log(a / b) - math.log((toxic + 1) / (other + 1))
-    best = counts.withColumn("z", odds / F.sqrt(1 / a + 1 / b)).where(F.col("z") >= LEAST_EVIDENCE)
-    return [r["term"] for r in best.orderBy(F.desc("z"), "term").limit(MAX_TERMS).collect()]
+    n, z = F.col("toxic") + F.col("other"), 1.96
+    share = F.col("toxic") / n
+    least = (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+    best = counts.where(least >= LEAST_SHARE).orderBy(F.desc("toxic"), "other", "term").limit(MAX_TERMS)
+    return [r["term"] for r in best.collect()]
 
 
 def count_terms(docs: DataFrame, wanted: list[str] | None = None) -> DataFrame:
@@ -67,8 +82,7 @@ def count_terms(docs: DataFrame, wanted: list[str] | None = None) -> DataFrame:
         for batch in batches:
             found = (Counter(), Counter())
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                have = set(terms(text))
-                found[int(toxic)].update(have if chosen is None else have & chosen)
+                found[int(toxic)].update(terms(text, chosen).keys())
             names = list(found[0].keys() | found[1].keys())
             yield pd.DataFrame({"term": names, "toxic": [found[1][t] for t in names], "other": [found[0][t] for t in names]})
 
@@ -90,11 +104,9 @@ class Index:
     base: float
     unknown: float
 
-    def vector(self, text: str | None) -> dict[int, float]:
-        """Normalised TF-IDF weights by term number."""
-        rarity = self.rarity
-        counts = Counter(t for t in terms(text) if t in rarity)
-        raw = {self.number[t]: (1 + math.log(n)) * rarity[t] for t, n in counts.items()}
+    def vector(self, counts: dict[str, int]) -> dict[int, float]:
+        """Normalised TF-IDF weights by term number, from how often each term occurs."""
+        raw = {self.number[t]: (1 + math.log(n)) * self.rarity[t] for t, n in counts.items()}
         norm = math.sqrt(sum(w * w for w in raw.values()))
         return {t: raw[t] / norm for t in sorted(raw)}
 
@@ -114,7 +126,7 @@ class Index:
         return [(-s, i) for s, i in best]
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, float, int]]]:
-        vector = self.vector(text)
+        vector = self.vector(terms(text, self.rarity))
         near = self.nearest(vector) if vector else []
         if not near:
             return self.unknown, []
@@ -123,13 +135,13 @@ class Index:
         return min(1.0, votes / (sum(s for s, _ in near) + PRIOR_WEIGHT)), evidence
 
 
-def build_index(examples: list[tuple[int, int, str | None]], rarity: dict[str, float]) -> Index:
-    """Index (id, label, text) examples; alike ones share blocks, so that bounds are tight."""
+def build_index(examples: list[tuple[int, int, dict[str, int]]], rarity: dict[str, float]) -> Index:
+    """Index (id, label, term counts) examples; alike ones share blocks, so that bounds are tight."""
     number = {t: i for i, t in enumerate(sorted(rarity))}
     toxic = sum(e[1] for e in examples)
     index = Index(rarity, number, [], [], [], np.zeros((0, 1), int), np.zeros((0, 0)),
                   toxic / len(examples) if examples else 0.0, 0.0)
-    vectors = [(index.vector(text), doc_id, label) for doc_id, label, text in examples]
+    vectors = [(index.vector(counts), doc_id, label) for doc_id, label, counts in examples]
     empty = [label for v, _, label in vectors if not v]
     index.unknown = (sum(empty) + index.base) / (len(empty) + 1)
     held = sorted((v for v in vectors if v[0]), key=lambda v: (max(v[0], key=v[0].get), len(v[0]), v[1]))
@@ -152,15 +164,18 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Index:
     sample = labelled.where("doc_id is not null and toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", F.col("toxic").cast("int"), "text")
     examples = examples.persist()
-    sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    chosen = telling_terms(count_terms(examples), sizes.get(1, 0), sizes.get(0, 0))
+    chosen = telling_terms(count_terms(examples))
     all_docs = docs.select("text", F.lit(0).alias("toxic"))
     found = {r["term"]: r["other"] for r in count_terms(all_docs, chosen).collect()} if chosen else {}
     n = docs.count()
     rarity = {t: math.log((1 + n) / (1 + found.get(t, 0))) + 1 for t in chosen}
     keep = frozenset(chosen)
-    telling = F.udf(lambda text: " ".join(t for t in terms(text) if t in keep))  # all that the index needs of a text
-    rows = examples.select("doc_id", "toxic", telling("text").alias("text")).collect()
+
+    @F.pandas_udf("map<string,long>")
+    def telling(texts: pd.Series) -> pd.Series:
+        return pd.Series([terms(t, keep) for t in texts], dtype=object)
+
+    rows = examples.select("doc_id", "toxic", telling("text").alias("counts")).collect()
     examples.unpersist()
     return build_index([tuple(r) for r in rows], rarity)
 
