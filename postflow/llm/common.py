@@ -26,9 +26,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcasting when it has at most ``rows`` rows, else as it is."""
-    return F.broadcast(df) if len(df.select(F.lit(1)).limit(rows + 1).take(rows + 1)) <= rows else df
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS, weight: Column | None = None) -> DataFrame:
+    """``df`` marked for broadcasting when it has at most ``rows`` rows, else as it is.
+
+    A row with an array counts by its ``weight``, the array's size.
+    """
+    total = df.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0
+    return F.broadcast(df) if total <= rows else df
 
 
 def n_words(text: Column) -> Column:

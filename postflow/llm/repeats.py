@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.common import broadcast_if_small, meet_in_blocks, staged
@@ -194,6 +194,20 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     return found[found["after"] > 0]
 
 
+def merged(spans: Column) -> Column:
+    """An array of (start, end) ranges with overlapping and touching ones joined, in order."""
+    span = lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))
+    ordered = F.sort_array(spans)
+
+    def add(seen: Column, x: Column) -> Column:
+        last = F.element_at(seen, -1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], x["end"]).alias("end"))
+        joined = F.concat(F.slice(seen, 1, F.size(seen) - 1), F.array(longer))
+        return F.when(x["start"] <= last["end"], joined).otherwise(F.concat(seen, F.array(span(x))))
+
+    return F.aggregate(ordered, F.slice(ordered, 1, 1), add)
+
+
 def repeated_spans(keyed: DataFrame) -> DataFrame:
     """key and ``spans``, an array of (start, end) byte ranges that recur elsewhere.
 
@@ -218,7 +232,7 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
                 ], columns=["gram", "context", "rows", "before", "after"])
 
     texts = (
-        keyed.join(broadcast_if_small(staged(wanted, "wanted_contexts"), BROADCAST), "key")
+        keyed.join(broadcast_if_small(staged(wanted, "wanted_contexts"), BROADCAST, F.size("wanted")), "key")
         .select("text", "wanted").mapInPandas(cut, "gram long, context long, rows long, before binary, after binary")
     )
     dealt = meet_in_blocks(texts, F.col("rows"), F.col("context"), BLOCK_ROWS).withColumn("group", F.pmod("gram", F.lit(groups)))
@@ -233,11 +247,9 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
         whole.unionByName(partly).groupBy("gram", "context").agg(F.max("before").alias("before"), F.max("after").alias("after")),
         "shared_contexts",
     )
-    return (
-        found.join(broadcast_if_small(shared, BROADCAST), ["gram", "context"])
-        .groupBy("key")
-        .agg(F.collect_set(F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))).alias("spans"))
-    )
+    span = F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
+    spans = found.join(broadcast_if_small(shared, BROADCAST), ["gram", "context"]).groupBy("key").agg(F.collect_set(span).alias("spans"))
+    return spans.select("key", merged(F.col("spans")).alias("spans"))
 
 
 def without(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -268,5 +280,5 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             rows.append((len(data), len(data) - len(kept), runs, kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = keyed.join(broadcast_if_small(spans, BROADCAST), "key", "left")
+    joined = keyed.join(broadcast_if_small(spans, BROADCAST, F.size("spans")), "key", "left")
     return joined.select("doc_id", remove("text", "spans").alias("r")).select("doc_id", "r.*")
