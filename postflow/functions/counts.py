@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 SUFFIX_ZEROS = {"k": 3, "M": 6, "B": 9}
 
 # Lenient integer text: white space, sign, whole digits, optional fraction.
-_LENIENT_INT = r"^\s*([+-]?)([0-9]*)(?:\.[0-9]*)?$"
+_LENIENT_INT = r"^\s*([+-]?)([0-9]*)(?:\.[0-9]*)?\z"
 
 # Exact count text after trimming and upper-casing.
-_EXACT_COUNT = r"^([0-9]+)(?:\.([0-9]+))?([KMB]?)$"
+_EXACT_COUNT = r"^([0-9]+)(?:\.([0-9]+))?([KMB]?)\z"
 
 
 def expand_count_compat(c: Column) -> Column:

@@ -9,10 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Explicit default parse options. A from_json call with options is parsed
-# once per row even when many of its fields are read; without options the
-# optimizer may split it into one parse per field read.
-PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+# Only standard JSON counts: no single-quoted strings, no NaN or Infinity.
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value) -> Column:
@@ -37,46 +35,40 @@ def has_object_shape(text) -> Column:
 
     The JSON parser stops after the first complete value, so this cheap test
     (a trim and two character checks, no pattern matching) is what rejects
-    an object followed by other text.
+    most other documents before any parsing.
     """
     text = F.col(text) if isinstance(text, str) else text
     core = F.btrim(text, F.lit(_JSON_SPACE))
     return F.coalesce(core.startswith("{") & core.endswith("}"), F.lit(False))
 
 
-def is_json_object(text) -> Column:
-    """True when the text is one complete JSON object, False otherwise (never NULL).
+def _one_object(text: Column, schema: T.StructType) -> Column:
+    """Array of the text's object, read with ``schema``, and an empty object; of another size if there is no one object.
 
-    Cut-off, empty and non-object documents (arrays, numbers, strings,
-    ``null``) are not objects, nor is an object followed by other text.
-    The shape test is cheap; the completeness test tokenizes the text once.
+    The parser stops after the first complete value. Inside brackets and
+    followed by another element, cut-off text, text after the object and
+    further values all change the number of elements or make the array
+    unreadable.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    return has_object_shape(text) & is_one_json_value(text)
-
+    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
+    return F.from_json(wrapped, T.ArrayType(schema), PARSE_OPTIONS)
 
-def is_one_json_value(text) -> Column:
-    """True when the text is exactly one complete JSON value of any kind.
 
-    The text is wrapped in brackets and must form an array of one element,
-    which rejects empty text, cut-off documents and values followed by more
-    values or other text.
-    """
+def is_json_object(text) -> Column:
+    """True when the text is one complete JSON object, False otherwise (never NULL)."""
     text = F.col(text) if isinstance(text, str) else text
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    any_object = T.StructType([T.StructField("unique_id", T.StringType())])
+    return has_object_shape(text) & F.coalesce(F.size(_one_object(text, any_object)) == 2, F.lit(False))
 
 
-def parse_one_json_value(text) -> Column:
-    """The text's JSON value as a VARIANT, or NULL unless it is exactly one complete value.
+def is_one_json_value(text) -> Column:
+    """True when the text is exactly one complete JSON value of any kind.
 
-    One parse does both jobs: the text is wrapped in brackets and parsed as
-    an array, which must hold exactly one element; that element is the
-    value. Cut-off text, empty text and values followed by more text fail.
+    Numbers of any length and repeated member names are fine.
     """
     text = F.col(text) if isinstance(text, str) else text
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(items) == 1, items[0])
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.coalesce(F.size(F.from_json(wrapped, T.ArrayType(T.StringType()), PARSE_OPTIONS)) == 2, F.lit(False))
 
 
 def parse_payload_struct(text, schema: T.StructType) -> Column:
@@ -85,10 +77,10 @@ def parse_payload_struct(text, schema: T.StructType) -> Column:
     Each field takes the member of exactly its name. A missing member, JSON
     null or a value that does not fit the field's type gives NULL for that
     field only; text fields take strings unchanged and any other JSON value
-    as compact JSON text. When the text is not one JSON object every field
+    as compact JSON text. When the text is not one JSON object the struct
     is NULL.
     """
     text = F.col(text) if isinstance(text, str) else text
-    # from_json already yields no field values for cut-off or non-object
-    # documents; the cheap shape test adds objects followed by other text.
-    return F.when(has_object_shape(text), F.from_json(text, schema, PARSE_OPTIONS))
+    # Both uses of the parsed array are always evaluated, so generated code parses once for them.
+    found = F.when(has_object_shape(text), _one_object(text, schema))
+    return F.get(found, F.when(F.size(found) == 2, 0).otherwise(-1))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.functions.counts import expand_count_compat, expand_count_exact
-from postflow.functions.payload import PARSE_OPTIONS, is_json_object, payload_text
+from postflow.functions.payload import parse_payload_struct, payload_text
 from postflow.schemas import CONTRACT_FIELDS, SERVING_COLUMNS
 
 
@@ -122,10 +122,10 @@ def follower_count_stats(raw_counts: DataFrame) -> DataFrame:
     agg = raw_counts.agg(
         F.count(compat).alias("c_n"),
         F.max(compat).alias("c_max"),
-        F.sum(compat).alias("c_sum"),
+        F.try_sum(compat).alias("c_sum"),
         F.count(exact).alias("e_n"),
         F.max(exact).alias("e_max"),
-        F.sum(exact).alias("e_sum"),
+        F.try_sum(exact).alias("e_sum"),
     )
     rows = F.explode(
         F.array(
@@ -166,8 +166,8 @@ def payload_health(text: Column) -> tuple[Column, Column]:
     name or holds JSON null in one. Wrong value types do not count.
     """
     as_text = T.StructType([T.StructField(f, T.StringType()) for f in CONTRACT_FIELDS])
-    members = F.from_json(text, as_text, PARSE_OPTIONS)
-    obj = F.coalesce(is_json_object(text), F.lit(False))
+    members = parse_payload_struct(text, as_text)
+    obj = members.isNotNull()
     missing = F.array(*[members.getField(f).isNull() for f in CONTRACT_FIELDS])
     incomplete = obj & F.array_contains(missing, True)
     return ~obj, incomplete

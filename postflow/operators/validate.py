@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postflow.functions.payload import PARSE_OPTIONS, is_json_object
+from postflow.functions.payload import parse_payload_struct
 from postflow.schemas import CONTRACT_FIELDS, INTEGER_FIELDS
 
 _VARIANT_CONTRACT = T.StructType([T.StructField(f, T.VariantType()) for f in CONTRACT_FIELDS])
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _field_check(member: Column, field: str) -> tuple[Column, Column]:
@@ -53,15 +53,14 @@ def validate_bodies(df: DataFrame, body: str = "body") -> DataFrame:
 
     Values are NULL unless the body is accepted.
     """
-    members = F.from_json(F.col(body), _VARIANT_CONTRACT, PARSE_OPTIONS)
-    checked = df.withColumns({"_is_object": is_json_object(F.col(body)), "_members": members})
+    checked = df.withColumn("_members", parse_payload_struct(F.col(body), _VARIANT_CONTRACT))
     reasons, values = [], {}
     for f in CONTRACT_FIELDS:
         reason, value = _field_check(F.col("_members").getField(f), f)
         reasons.append(reason)
         values[f] = value
     errors = F.when(
-        F.col("_is_object"), F.filter(F.array(*reasons), lambda r: r.isNotNull())
+        F.col("_members").isNotNull(), F.filter(F.array(*reasons), lambda r: r.isNotNull())
     ).otherwise(F.array(F.lit("malformed")))
     checked = checked.withColumn("errors", errors).withColumn(
         "accepted", F.size("errors") == 0
@@ -69,7 +68,7 @@ def validate_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     out = checked.withColumns(
         {f: F.when(F.col("accepted"), v) for f, v in values.items()}
     )
-    return out.drop("_is_object", "_members")
+    return out.drop("_members")
 
 
 def distinct_requests(requests: DataFrame, columns=("request_id", "body")) -> DataFrame:

@@ -14,7 +14,7 @@ from postflow.operators import clean as C
 from postflow.operators import validate as V
 from postflow.functions.text import utc_hour
 from postflow.operators.encode import encode_json as _encode_json
-from postflow.schemas import CONTRACT_FIELDS
+from postflow.schemas import CONTRACT_FIELDS, TOPIC_SCHEMA
 from postflow.sources import serving, topic
 from postflow.sources.tables import read_table
 from postflow.workspace import run_folder
@@ -75,12 +75,22 @@ def encode_json(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.select("request_id", _encode_json(CONTRACT_FIELDS).alias("value"))
 
 
-def publish_topic(spark: SparkSession, folder: str, topic_path: str | None = None) -> DataFrame:
-    """Publish every accepted request to a new topic and return the topic's messages."""
-    encoded = encode_json(spark, folder)
-    path = topic_path or f"{run_folder(spark, 'publish_topic')}/topic"
+def publish_topic(
+    spark: SparkSession, folder: str, topic_path: str | None = None, topic_name: str = DEFAULT_TOPIC
+) -> DataFrame:
+    """Publish every accepted request to the topic and return the topic's messages.
+
+    Messages are appended after those that the topic already holds. The encoded
+    records are staged, so each body is validated once.
+    """
+    run = run_folder(spark, "publish_topic")
+    path = topic_path or f"{run}/topic"
+    serving.replace_table(encode_json(spark, folder), f"{run}/encoded")
+    held = serving.read_or_empty(spark, path, TOPIC_SCHEMA)
+    serving.replace_table(topic.end_offsets(held), f"{run}/end_offsets")
     messages = topic.assign_offsets(
-        encoded, order_by="request_id", topic=DEFAULT_TOPIC, partitions=DEFAULT_PARTITIONS
+        spark.read.parquet(f"{run}/encoded"), order_by="request_id", topic=topic_name, partitions=DEFAULT_PARTITIONS,
+        start_offsets=spark.read.parquet(f"{run}/end_offsets"),
     )
     topic.publish(messages, path=path)
     return topic.read_topic(spark, path)
@@ -98,7 +108,8 @@ def ingest_validate_publish(spark: SparkSession, folder: str, root: str | None =
     The validation is written once to a staging table so the three outputs
     (topic messages, quarantine, per-request outcomes) read it instead of
     validating again. Returns one outcome row per distinct request. Outputs
-    go under ``root`` (``validated``, ``topic``, ``quarantine``).
+    go under ``root`` (``validated``, ``topic``, ``quarantine``) and replace
+    those of an earlier run there.
     """
     root = root or run_folder(spark, "ingest_validate_publish")
     serving.replace_table(validated(spark, folder), f"{root}/validated")
@@ -109,7 +120,7 @@ def ingest_validate_publish(spark: SparkSession, folder: str, root: str | None =
     messages = topic.assign_offsets(
         accepted, order_by="request_id", topic=DEFAULT_TOPIC, partitions=DEFAULT_PARTITIONS
     )
-    topic.publish(messages, path=f"{root}/topic")
+    topic.publish(messages, path=f"{root}/topic", replace=True)
     serving.replace_table(V.rejected_records(checked), f"{root}/quarantine")
     outcomes = checked.select(
         "request_id",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.functions.counts import expand_count_compat, expand_count_exact
-from postflow.functions.payload import parse_one_json_value, payload_text
+from postflow.functions.payload import is_one_json_value, payload_text
 from postflow.operators import clean as C
 from postflow.operators import profile as P
 from postflow.operators.state import non_null_group
@@ -177,15 +177,15 @@ def malformed_by_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Each payload decoded without a schema and re-encoded as compact JSON.
+    """Each payload as JSON, whatever its members.
 
-    Every member is kept, unknown ones included; ``malformed`` marks payloads
-    that are not one complete JSON value (then ``json`` is NULL).
+    A valid payload's own text is its JSON, so long numbers, repeated names and
+    unknown members stay as they are; ``malformed`` marks payloads that are not
+    one complete JSON value (then ``json`` is NULL).
     """
-    decoded = parse_one_json_value(payload_text("value"))
-    return messages(spark, folder).select(
-        *KEY, decoded.isNull().alias("malformed"), F.to_json(decoded).alias("json")
-    )
+    text = payload_text("value")
+    valid = is_one_json_value(text)
+    return messages(spark, folder).select(*KEY, (~valid).alias("malformed"), F.when(valid, text).alias("json"))
 
 
 # Follower-count bands for reach reports: lower bound (inclusive) and label.
@@ -214,11 +214,11 @@ def post_versions(spark: SparkSession, folder: str) -> DataFrame:
     versions. Posts with a NULL ``unique_id`` are left out.
     """
     rows = cleaned(spark, folder, keep=("timestamp",))
-    version = F.struct(*[F.col(c) for c in C.SERVING_COLUMNS if c != "unique_id"])
+    version = F.sha2(F.to_json(F.struct(*[F.col(c) for c in C.SERVING_COLUMNS if c != "unique_id"])), 256)
     per_post = rows.groupBy("unique_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct(version).alias("versions"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
-    return per_post.where(non_null_group("unique_id", "messages"))
+    return per_post.where(non_null_group("unique_id", "last_seen"))

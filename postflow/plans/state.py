@@ -43,13 +43,14 @@ def latest_post_state(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_serving(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge every post's latest state into the stale serving table by ``unique_id``.
 
-    The merged rows are written as the new serving table (a new location:
+    The latest states are staged, as the merge reads them twice. The merged rows are written as the new serving table (a new location:
     a job cannot overwrite the table it reads) and returned.
     """
     stale = read_table(spark, folder, "serving_posts").select(*SERVING_COLUMNS)
-    updates = latest_post_state(spark, folder).select(*SERVING_COLUMNS)
-    merged = S.merge_by_key(stale, updates, "unique_id")
-    path = target or f"{run_folder(spark, 'upsert_serving')}/serving_posts"
+    run = run_folder(spark, "upsert_serving")
+    serving.replace_table(latest_post_state(spark, folder).select(*SERVING_COLUMNS), f"{run}/updates")
+    merged = S.merge_by_key(stale, spark.read.parquet(f"{run}/updates"), "unique_id")
+    path = target or f"{run}/serving_posts"
     serving.replace_table(merged, path)
     return spark.read.parquet(path)
 

@@ -16,103 +16,111 @@ from pyspark.sql import DataFrame, SparkSession
 from postflow.schemas import TOPIC_SCHEMA
 
 from postflow.sources import serving
-from postflow.sources.tables import read_table
+from postflow.sources.tables import read_table, table_path
 from postflow.sources.topic import read_topic_stream
 from postflow.streaming import jobs as J
 from postflow.workspace import run_folder
 
-TOPIC_FILES = "topic_messages.parquet"
+# New files of the topic that one micro-batch reads at most.
+MAX_FILES = 1_000
 
 
-def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_topic_stream(spark, folder, glob=TOPIC_FILES, max_files_per_trigger=max_files_per_trigger)
+def topic_stream(spark: SparkSession, folder: str, max_files: int = MAX_FILES) -> DataFrame:
+    """The topic's landing table as a stream, be it one file or a folder of part files."""
+    path = table_path(folder, "topic_messages")
+    spark.read.schema(TOPIC_SCHEMA).parquet(path)  # a stream over a missing table would just be empty
+    # as a pattern, the path stands for a single file as well as for a folder
+    return read_topic_stream(spark, f"{path[:-1]}[{path[-1]}]", max_files_per_trigger=max_files)
 
 
 def _running(
-    spark: SparkSession, folder: str, name: str, build, root: str | None = None, keys: tuple[str, ...] = ()
+    spark: SparkSession, folder: str, name: str, build, root: str | None = None, keys: tuple[str, ...] = (),
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Run a running aggregate to the end of the topic and return its current result.
 
     With ``keys`` only changed groups are written per micro-batch and the
-    result is folded by key. If the topic had no messages at all, no batch
-    ran and the result is the same aggregate over no rows.
+    result is folded by key. If the topic never had any messages, no batch
+    has written a result, and it is the same aggregate over no rows.
     """
     root = root or run_folder(spark, name)
     result = f"{root}/result"
-    J.running(build(topic_stream(spark, folder)), f"{root}/checkpoint", result, changed_only=bool(keys))
+    J.running(build(topic_stream(spark, folder, max_files)), f"{root}/checkpoint", result, changed_only=bool(keys))
     try:
         return serving.read_latest_batches(spark, result, keys) if keys else spark.read.parquet(result)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return build(spark.createDataFrame([], TOPIC_SCHEMA))
 
 
-def stream_category_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_category_counts(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Running count of cleaned messages per category."""
-    return _running(spark, folder, "stream_category_counts", J.category_counts, root)
+    return _running(spark, folder, "stream_category_counts", J.category_counts, root, max_files=max_files)
 
 
-def stream_max_followers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_max_followers(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Running maximum cleaned follower count."""
-    return _running(spark, folder, "stream_max_followers", J.max_followers, root)
+    return _running(spark, folder, "stream_max_followers", J.max_followers, root, max_files=max_files)
 
 
-def stream_category_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_category_summary(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Running count and maximum follower count per category."""
-    return _running(spark, folder, "stream_category_summary", J.category_summary, root)
+    return _running(spark, folder, "stream_category_summary", J.category_summary, root, max_files=max_files)
 
 
-def stream_hourly_category_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_hourly_category_counts(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Running count per hour of client time and category."""
     return _running(
-        spark, folder, "stream_hourly_category_counts", J.hourly_category_counts, root, ("hour_start", "category")
+        spark, folder, "stream_hourly_category_counts", J.hourly_category_counts, root, ("hour_start", "category"), max_files=max_files
     )
 
 
-def stream_malformed_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_malformed_counts(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Running count of unreadable and incomplete payloads per partition."""
-    return _running(spark, folder, "stream_malformed_counts", J.malformed_counts, root)
+    return _running(spark, folder, "stream_malformed_counts", J.malformed_counts, root, max_files=max_files)
 
 
-def stream_latest_post_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_latest_post_state(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Table of each post's latest cleaned record, kept current from the stream."""
-    return _running(spark, folder, "stream_latest_post_state", J.latest_state, root, ("unique_id",))
+    return _running(spark, folder, "stream_latest_post_state", J.latest_state, root, ("unique_id",), max_files=max_files)
 
 
-def stream_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_load(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Stream, clean and append every message to the streaming serving table."""
     root = root or run_folder(spark, "stream_load")
-    J.load(topic_stream(spark, folder), f"{root}/checkpoint", path=f"{root}/sink")
+    J.load(topic_stream(spark, folder, max_files), f"{root}/checkpoint", path=f"{root}/sink")
     return serving.read_batches(spark, f"{root}/sink")
 
 
-def stream_load_restart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_load_restart(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Resume the stopped load from its progress log, loading only uncovered messages."""
     root = root or run_folder(spark, "stream_load_restart")
     commits = read_table(spark, folder, "offset_commits")
-    J.load_from_progress(topic_stream(spark, folder), commits, f"{root}/checkpoint", f"{root}/sink")
+    J.load_from_progress(topic_stream(spark, folder, max_files), commits, f"{root}/checkpoint", f"{root}/sink")
     return serving.read_batches(spark, f"{root}/sink")
 
 
-def stream_dedup_redeliveries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_dedup_redeliveries(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Streaming load that lets each distinct payload through once."""
     root = root or run_folder(spark, "stream_dedup_redeliveries")
-    J.dedup_load(topic_stream(spark, folder), f"{root}/checkpoint", f"{root}/sink")
+    J.dedup_load(topic_stream(spark, folder, max_files), f"{root}/checkpoint", f"{root}/sink")
     return serving.read_batches(spark, f"{root}/sink")
 
 
-def stream_archive_parse_errors(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_archive_parse_errors(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Side table of payloads the stream could not read, diverted during the load."""
     root = root or run_folder(spark, "stream_archive_parse_errors")
     J.load_with_quarantine(
-        topic_stream(spark, folder), f"{root}/checkpoint", f"{root}/sink", f"{root}/quarantine"
+        topic_stream(spark, folder, max_files), f"{root}/checkpoint", f"{root}/sink", f"{root}/quarantine"
     )
     return serving.read_batches(spark, f"{root}/quarantine")
 
 
-def topic_archive(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def topic_archive(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Archive every raw payload from the earliest offset; return the archive read back."""
     root = root or run_folder(spark, "topic_archive")
-    J.archive(topic_stream(spark, folder), f"{root}/checkpoint", f"{root}/archive")
+    J.archive(topic_stream(spark, folder, max_files), f"{root}/checkpoint", f"{root}/archive")
     return spark.read.schema("partition INT, offset BIGINT, body STRING").json(f"{root}/archive")
 
 

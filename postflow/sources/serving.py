@@ -15,8 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
 
@@ -52,6 +54,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fm
     )
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or one without rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch to ``path/batch_id=<id>``, replacing an earlier attempt."""
     df.write.format(fmt).mode("overwrite").save(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")

@@ -39,40 +39,43 @@ def read_topic(
         else:
             reader = reader.option("startingOffsets", "earliest")
         return reader.load()
-    messages = spark.read.schema(TOPIC_SCHEMA).parquet(path)
-    if starting_offsets:
-        starts = F.create_map(*[F.lit(v) for p, o in starting_offsets.items() for v in (int(p), int(o))])
-        messages = messages.where(F.col("offset") >= F.coalesce(starts[F.col("partition")], F.lit(0)))
-    return messages
+    return _from_offsets(spark.read.schema(TOPIC_SCHEMA).parquet(path), starting_offsets)
 
 
 def read_topic_stream(
     spark: SparkSession,
-    folder: str | None = None,
+    path: str | None = None,
     *,
-    glob: str | None = None,
     kafka: Mapping[str, str] | None = None,
+    starting_offsets: Mapping[int, int] | None = None,
+    topic: str | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The topic as a streaming DataFrame, from the earliest offset.
+    """The topic as a streaming DataFrame, from the earliest or the given offsets.
 
-    With a landing folder, each new file is new messages; ``glob`` limits
-    which files count and ``max_files_per_trigger`` bounds a micro-batch.
-    Progress is kept by the query's checkpoint.
+    With a landing folder, each new file is new messages;
+    ``max_files_per_trigger`` bounds a micro-batch. ``starting_offsets``
+    (partition -> offset) needs the ``topic`` name for Kafka and filters a
+    landing folder's messages. Progress is kept by the query's checkpoint.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka").options(**kafka)
-        reader = reader.option("startingOffsets", "earliest")
+        reader = reader.option("startingOffsets", _offsets_json(topic, starting_offsets) if starting_offsets else "earliest")
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()
     reader = spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    return _from_offsets(reader.load(path), starting_offsets)
+
+
+def _from_offsets(messages: DataFrame, starting_offsets: Mapping[int, int] | None) -> DataFrame:
+    if not starting_offsets:
+        return messages
+    starts = F.create_map(*[F.lit(v) for p, o in starting_offsets.items() for v in (int(p), int(o))])
+    return messages.where(F.col("offset") >= F.coalesce(starts[F.col("partition")], F.lit(0)))
 
 
 def _offsets_json(topic: str | None, offsets: Mapping[int, int]) -> str:
@@ -167,11 +170,12 @@ def publish(
     path: str | None = None,
     kafka: Mapping[str, str] | None = None,
     topic: str | None = None,
+    replace: bool = False,
 ) -> None:
     """Append messages to the topic.
 
     To Kafka only ``key`` and ``value`` are sent (the broker assigns the
-    rest); to a landing folder the messages are appended as Parquet files.
+    rest); to a landing folder the messages are appended as Parquet files, or take the place of all earlier ones (``replace``).
     """
     if kafka is not None:
         writer = messages.select("key", "value").write.format("kafka").options(**kafka)
@@ -179,7 +183,7 @@ def publish(
             writer = writer.option("topic", topic)
         writer.save()
         return
-    messages.select(*TOPIC_SCHEMA.fieldNames()).write.mode("append").parquet(path)
+    messages.select(*TOPIC_SCHEMA.fieldNames()).write.mode("overwrite" if replace else "append").parquet(path)
 
 
 def late_messages(messages: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 Jobs that must write (stream checkpoints, sink tables, staged results) put
 their files under the session's checkpoint folder, ``spark.checkpoint.dir``,
 which on a cluster names shared storage every executor can reach. Only when
-a session has none (a local session in a test or a notebook) is a new
+a local session has none (in a test or a notebook) is a new
 temporary folder created and set as the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -23,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postflow-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

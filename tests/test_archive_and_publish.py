@@ -45,8 +45,8 @@ def test_inferred_scan_keeps_unreadable_bodies(spark):
     ]
     df = spark.createDataFrame(bodies, "object_key string, body string")
     got = {r.object_key: r.asDict() for r in A.scan_archive_inferred(df).collect()}
-    assert got["events/0.json"]["category"] == "a" and got["events/0.json"]["score"] == 1.5
-    assert got["events/1.json"]["Category_1"] == "B" and got["events/1.json"]["index"] == "x"
+    assert got["events/0.json"]["category"] == "a" and got["events/0.json"]["other_members"] == {"score": "1.5"}
+    assert got["events/1.json"]["other_members"] == {"Category": "B"} and got["events/1.json"]["index"] == "x"
     assert got["events/2.json"]["_corrupt_record"] == '{"category": "cut'
     assert got["events/3.json"]["_corrupt_record"] == "[1]"
     assert got["events/0.json"]["_corrupt_record"] is None

@@ -107,7 +107,8 @@ def test_clean_is_one_stage_without_shuffle_or_python(spark, capsys):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("from_json") == 1
+    # once as the test for one whole object and once as its value, which generated code shares
+    assert plan.count("from_json") == 2
 
 
 def test_parse_payload_damaged_forms(spark):
@@ -132,6 +133,6 @@ def test_parse_payload_damaged_forms(spark):
     rows = {r.offset: r for r in C.parse_messages(msgs).collect()}
     assert (rows[0]["index"], rows[0].title, rows[0].downloaded, rows[0].category) == (5, "349", None, "x")
     assert (rows[1]["index"], rows[1].title, rows[1].downloaded) == (None, '{"a":[1,true]}', None)
-    for i in (2, 3, 4, 5, 6, 7, 8, 9, 11):
+    for i in (2, 3, 4, 5, 6, 7, 8, 9, 11, 12):
         assert all(rows[i][f] is None for f in STREAM_SCHEMA.fieldNames()), i
     assert (rows[10]["index"], rows[10].poster_name, rows[10].title) == (-3, "p", None)

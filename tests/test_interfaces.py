@@ -28,15 +28,16 @@ def test_cli_runs_a_job_and_writes_its_result(spark, tmp_path, capsys):
     assert spark.read.parquet(out).columns == ["category", "count", "max_follower_count"]
 
 
-def test_adhoc_sql_takes_named_parameters(spark):
-    everything = archive.adhoc_sql(spark, small())
-    one = archive.adhoc_sql(spark, small(), args={"category": "woodwork"})
-    assert {r.category for r in one.collect()} <= {"woodwork"}
-    assert one.count() <= everything.count()
-    custom = archive.adhoc_sql(
-        spark, small(), "SELECT COUNT(*) AS n FROM serving_posts WHERE downloaded = :d", {"d": 1}
-    )
-    assert custom.first().n >= 0
+def test_adhoc_sql_takes_named_parameters(spark, tmp_path):
+    rows = [("a", "u1", 5, 1), ("a", "u1", 7, 0), ("b", "u2", None, 1)]
+    posts = spark.createDataFrame(rows, "category string, unique_id string, follower_count int, downloaded int")
+    posts.write.parquet(str(tmp_path / "serving_posts.parquet"))
+    everything = archive.adhoc_sql(spark, str(tmp_path))
+    assert sorted(map(tuple, everything.collect())) == [("a", 2, 1, 7, 1), ("b", 1, 1, None, 1)]
+    one = archive.adhoc_sql(spark, str(tmp_path), args={"category": "b"})
+    assert [tuple(r) for r in one.collect()] == [("b", 1, 1, None, 1)]
+    custom = archive.adhoc_sql(spark, str(tmp_path), "SELECT COUNT(*) AS n FROM serving_posts WHERE downloaded = :d", {"d": 1})
+    assert custom.first().n == 2
 
 
 def test_refresh_from_one_object_per_file_archive(spark, tmp_path):
@@ -57,7 +58,7 @@ def test_refresh_from_one_object_per_file_archive(spark, tmp_path):
 
 
 def test_preview_keeps_a_running_aggregate_in_memory(spark, tmp_path):
-    stream = read_topic_stream(spark, small(), glob="topic_messages.parquet")
+    stream = read_topic_stream(spark, f"{small()}/topic_messages.parque[t]")
     query = preview(J.category_counts(stream), fmt="memory", output_mode="complete",
                     query_name="category_preview", checkpoint=str(tmp_path / "ck"))
     try:
@@ -85,8 +86,9 @@ def test_daily_windows_replace_their_days_and_cover_every_object(spark, tmp_path
         start = dt.datetime.combine(day, dt.time())
         archive.load_window(spark, small(), start, start + dt.timedelta(days=1), target)
     assert spark.read.parquet(target).count() == objs.count()
-    with pytest.raises(ValueError):
-        archive.load_window(spark, small(), first + dt.timedelta(hours=1), first + dt.timedelta(days=1), target)
+    # a window within a day leaves the rest of that day as it is
+    archive.load_window(spark, small(), first + dt.timedelta(hours=1), first + dt.timedelta(days=1), target)
+    assert spark.read.parquet(target).count() == objs.count()
 
 
 def test_utc_buckets_do_not_follow_the_session_time_zone(spark):
