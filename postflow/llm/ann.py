@@ -110,17 +110,21 @@ def usable(vector: Column, width: int) -> Column:
     return F.coalesce((F.size(vector) == width) & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _nearest_in_leaf(queries: pd.DataFrame, members: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+def _nearest_in_leaf(queries: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
     """For each query, the ``k`` nearest of one leaf's vectors by exact distance."""
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     if len(queries) and len(members):
         ids, owner = np.concatenate(members["ids"].to_numpy()), np.repeat(np.arange(len(members)), members["ids"].map(len))
         vectors = np.stack(members["vector"].to_numpy()).astype(float)
-        for query_id, query in zip(queries["query_id"], queries["vector"]):
-            away = np.sqrt(((vectors - np.asarray(query, dtype=float)) ** 2).sum(axis=1))
-            near = np.flatnonzero(away <= np.partition(away, min(k, len(away) - 1))[min(k, len(away) - 1)])
-            rows = np.flatnonzero(np.isin(owner, near) & (ids != query_id))
-            rows = rows[np.lexsort((ids[rows], away[owner[rows]]))][:k]
-            yield pd.DataFrame({"query_id": query_id, "vec_id": ids[rows], "score": away[owner[rows]]})
+        last = min(k, len(vectors) - 1)
+        for query_id, query in zip(queries["query_id"].to_numpy(), np.stack(queries["vector"].to_numpy()).astype(float)):
+            away = np.sqrt(((vectors - query) ** 2).sum(axis=1))
+            rows = np.flatnonzero((away <= np.partition(away, last)[last])[owner] & (ids != query_id))
+            scores = away[owner[rows]]
+            order = np.lexsort((ids[rows], scores))[:k]
+            found.append((np.full(len(order), query_id), ids[rows[order]], scores[order]))
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding",
@@ -172,8 +176,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "ve
     )
 
     def compare(queries: pd.DataFrame, leaf: pd.DataFrame) -> pd.DataFrame:
-        found = list(_nearest_in_leaf(queries, leaf, k))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return _nearest_in_leaf(queries, leaf, k)
 
     keys = ("tree", "leaf", "block")
     found = visits.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(
