@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
         for name in (
             "scan_archive", "scan_archive_inferred", "archive_gaps", "batch_refresh", "archive_incremental_load",
             "adhoc_sql", "archive_numbered_objects", "batch_stream_reconcile", "refresh_diff",
+            "topic_archive_refresh",
         )
     },
     **{

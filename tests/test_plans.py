@@ -8,7 +8,7 @@ import pytest
 from postflow.plans.catalog import JOBS
 from tests.conftest import data_dir
 
-BATCH_JOBS = sorted(n for n in JOBS if not n.startswith("stream") and n != "topic_archive")
+BATCH_JOBS = sorted(n for n in JOBS if not n.startswith("stream") and not n.startswith("topic_archive"))
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
