@@ -137,9 +137,19 @@ def mix_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     )
     ends = broadcast_if_small(staged(ends, "mix_ends"))
     next_ranks = Window.partitionBy("_source").orderBy("rank")
-    closing = (
+    fitting = (
         ranked.join(ends, ranked["source"].eqNullSafe(ends["_source"]))
         .where((F.col("rank") > F.col("last_rank") + 1e-12) & (F.col("size") <= F.col("_gap")))
+    )
+    # only the bands that hold the next CLOSING documents are put in order
+    bands_before = Window.partitionBy("_source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    last_closing = (
+        fitting.groupBy("_source", "band").agg(F.count("*").alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(bands_before), F.lit(0))).where(F.col("before") < CLOSING)
+        .groupBy(F.col("_source").alias("_ending")).agg(F.max("band").alias("last_closing"))
+    )
+    closing = (
+        fitting.join(broadcast_if_small(last_closing), F.col("_source").eqNullSafe(F.col("_ending")) & (F.col("band") <= F.col("last_closing")))
         .withColumn("_n", F.row_number().over(next_ranks)).where(F.col("_n") <= CLOSING)
         .groupBy("_source").agg(F.first("_gap").alias("_gap"), F.sort_array(F.collect_list(F.struct("rank", "size", "u"))).alias("next"))
         .select(F.col("_source").alias("_of"), _fill(F.col("next"), F.col("_gap")).alias("closing"))
