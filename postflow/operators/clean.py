@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,3 +153,8 @@ def clean_messages(
     """
     parsed = parse_messages(messages, keep=keep, schema=stream_fields(columns))
     return clean_records(parsed, mode=mode, keep=keep)
+
+
+def record_digest() -> Column:
+    """Digest of a cleaned record's columns besides ``unique_id``; equal for equal versions of a post."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in SERVING_COLUMNS if c != "unique_id"])), 256)

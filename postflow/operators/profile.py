@@ -79,17 +79,17 @@ def category_download_share(cleaned: DataFrame) -> DataFrame:
     ).withColumn("share", F.col("downloaded_rows").cast("double") / F.col("rows"))
 
 
-def tag_counts(cleaned: DataFrame) -> DataFrame:
-    """Rows carrying each tag of the comma-separated tag lists.
-
-    Tags are trimmed of spaces, empty parts dropped, and a tag repeated
-    within one list counts once for that row.
-    """
-    tags = F.array_distinct(
-        F.filter(F.transform(F.split("tag_list", ",", -1), lambda t: F.trim(t)), lambda t: t != "")
+def tags(tag_list: str = "tag_list") -> Column:
+    """The distinct tags of a comma-separated list, trimmed of spaces, without empty ones."""
+    return F.array_distinct(
+        F.filter(F.transform(F.split(tag_list, ",", -1), lambda t: F.trim(t)), lambda t: t != "")
     )
+
+
+def tag_counts(cleaned: DataFrame) -> DataFrame:
+    """Rows carrying each tag; a tag repeated within one list counts once for that row."""
     # A NULL list explodes to no rows, so no filter is needed.
-    exploded = cleaned.select(F.explode(tags).alias("tag"))
+    exploded = cleaned.select(F.explode(tags()).alias("tag"))
     return exploded.groupBy("tag").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.plans import archive, ingest, records, state, streams
+from postflow.plans import archive, history, ingest, records, repair, state, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -34,7 +34,7 @@ JOBS: dict[str, Job] = {
         for name in (
             "scan_archive", "scan_archive_inferred", "archive_gaps", "batch_refresh", "archive_incremental_load",
             "adhoc_sql", "archive_numbered_objects", "batch_stream_reconcile", "refresh_diff",
-            "topic_archive_refresh",
+            "topic_archive_refresh", "lambda_category_summary",
         )
     },
     **{
@@ -50,6 +50,9 @@ JOBS: dict[str, Job] = {
             "topic_archive", "stream_load", "stream_load_restart", "stream_category_counts", "stream_max_followers",
             "stream_category_summary", "stream_hourly_category_counts", "stream_dedup_redeliveries",
             "stream_latest_post_state", "stream_malformed_counts", "stream_archive_parse_errors",
+            "stream_replay_since", "stream_post_versions",
         )
     },
+    **{name: getattr(history, name) for name in ("post_history", "daily_top_tags")},
+    **{name: getattr(repair, name) for name in ("ingest_to_topic_reconcile", "republish_lost_requests")},
 }

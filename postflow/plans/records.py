@@ -214,10 +214,9 @@ def post_versions(spark: SparkSession, folder: str) -> DataFrame:
     versions. Posts with a NULL ``unique_id`` are left out.
     """
     rows = cleaned(spark, folder, keep=("timestamp",))
-    version = F.sha2(F.to_json(F.struct(*[F.col(c) for c in C.SERVING_COLUMNS if c != "unique_id"])), 256)
     per_post = rows.groupBy("unique_id").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct(version).alias("versions"),
+        F.count_distinct(C.record_digest()).alias("versions"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )

@@ -359,23 +359,42 @@ def _reason(field: str) -> str:
     )
 
 
-_OUTCOMES_CTE = (
-    """WITH req AS (SELECT DISTINCT request_id, received_at, body FROM ingest_requests),
-obj AS (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj FROM req),
-outcomes AS (
-  SELECT request_id, received_at, body,
-    CASE WHEN NOT is_obj THEN ['malformed'] ELSE list_filter(["""
-    + ", ".join(_reason(f) for f in _RAW_FIELDS)
-    + """], lambda x: x IS NOT NULL) END AS errors
-  FROM obj
+def _outcomes(source: str, columns: str, prefix: str = "") -> str:
+    """CTEs judging the ``body`` of each row of ``source``, the last one named ``{prefix}outcomes``."""
+    return (
+        f"""{prefix}req AS ({source}),
+{prefix}obj AS (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj FROM {prefix}req),
+{prefix}outcomes AS (
+  SELECT {columns}, body,
+    CASE WHEN is_obj IS NOT TRUE THEN ['malformed'] ELSE list_filter(["""
+        + ", ".join(_reason(f) for f in _RAW_FIELDS)
+        + f"""], lambda x: x IS NOT NULL) END AS errors
+  FROM {prefix}obj
 )"""
-)
+    )
+
 
-ACCEPTED_REQUESTS_SQL = _OUTCOMES_CTE + "\nSELECT request_id, " + ", ".join(
+_OUTCOMES_CTE = "WITH " + _outcomes("SELECT DISTINCT request_id, received_at, body FROM ingest_requests", "request_id, received_at")
+
+_ACCEPTED_VALUES = ", ".join(
     f"TRY_CAST(json_extract_string(body, '$.{f}') AS BIGINT) AS \"{f}\"" if f in ("index", "downloaded")
     else f"json_extract_string(body, '$.{f}') AS {f}"
     for f in _RAW_FIELDS
-) + "\nFROM outcomes WHERE len(errors) = 0"
+)
+
+ACCEPTED_REQUESTS_SQL = _OUTCOMES_CTE + f"\nSELECT request_id, {_ACCEPTED_VALUES}\nFROM outcomes WHERE len(errors) = 0"
+
+UNMATCHED_REQUESTS_SQL = _OUTCOMES_CTE + ", " + _outcomes(
+    'SELECT request_id, partition, "offset", TRY(decode(value)) AS body FROM request_messages', 'request_id, partition, "offset"', "sent_"
+) + f""",
+wanted AS (SELECT request_id, {_ACCEPTED_VALUES} FROM outcomes WHERE len(errors) = 0),
+sent AS (SELECT request_id, partition, "offset", {_ACCEPTED_VALUES} FROM sent_outcomes WHERE len(errors) = 0),
+delivered AS (SELECT sent.request_id, sent.partition, sent."offset" FROM sent JOIN wanted USING (request_id, {", ".join(f'"{f}"' for f in _RAW_FIELDS)}))
+SELECT 'request' AS side, request_id, NULL::INTEGER AS partition, NULL::BIGINT AS "offset"
+FROM wanted WHERE request_id NOT IN (SELECT request_id FROM delivered)
+UNION ALL
+SELECT 'message', request_id, partition, "offset"
+FROM request_messages m WHERE NOT EXISTS (FROM delivered d WHERE d.partition = m.partition AND d."offset" = m."offset")"""
 
 REJECTED_REQUESTS_SQL = _OUTCOMES_CTE + "\nSELECT request_id, body, errors FROM outcomes WHERE len(errors) > 0"
 
@@ -439,3 +458,42 @@ SELECT partition, date_trunc('hour', "timestamp") AS hour_start, COUNT(*) AS mes
   MAX(CASE WHEN "timestamp" < m THEN epoch_us(m) - epoch_us("timestamp") END) AS max_lateness_us,
   (COUNT(*) FILTER (WHERE "timestamp" < m))::DOUBLE / COUNT(*) AS late_share
 FROM seen GROUP BY 1, 2"""
+
+# --- changes over time --------------------------------------------------------
+
+_VALUES = ", ".join(c for c in _SERVING.split(", ") if c != "unique_id")
+_MESSAGE_ORDER = 'PARTITION BY unique_id ORDER BY "timestamp", partition, "offset"'
+
+POST_HISTORY_SQL = CLEANED_CTE + f"""
+, marked AS (
+  SELECT *, row({_VALUES}) IS DISTINCT FROM lag(row({_VALUES})) OVER ({_MESSAGE_ORDER}) OR row_number() OVER ({_MESSAGE_ORDER}) = 1 AS starts
+  FROM cleaned WHERE unique_id IS NOT NULL
+),
+numbered AS (SELECT *, SUM(starts::INTEGER) OVER ({_MESSAGE_ORDER} ROWS UNBOUNDED PRECEDING)::BIGINT AS version FROM marked),
+sizes AS (SELECT unique_id, version, COUNT(*) AS messages FROM numbered GROUP BY ALL)
+SELECT unique_id, version, "timestamp" AS valid_from,
+  lead("timestamp") OVER (PARTITION BY unique_id ORDER BY version) AS valid_to, messages, {_VALUES}
+FROM numbered JOIN sizes USING (unique_id, version) WHERE starts"""
+
+DAILY_TOP_TAGS_SQL = CLEANED_CTE + """
+, used AS (
+  SELECT "timestamp"::DATE AS day, trim(t.tag) AS tag, COUNT(DISTINCT unique_id) AS posts
+  FROM cleaned, unnest(string_split(tag_list, ',')) AS t(tag)
+  WHERE trim(t.tag) <> '' AND unique_id IS NOT NULL GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, tag)::INTEGER AS rank FROM used)
+SELECT r.day, r.rank, r.tag, r.posts, COALESCE(b.posts, 0) AS previous_posts
+FROM ranked r LEFT JOIN used b ON b.tag = r.tag AND b.day = r.day - 1 WHERE r.rank <= 10"""
+
+REPLAYED_MESSAGES_SQL = CLEANED_CTE + f"""
+, starts AS (SELECT partition, MIN("offset") AS start FROM topic_messages WHERE "timestamp" >= '2026-03-20 00:00:00+00' GROUP BY partition)
+SELECT partition, "offset", {_SERVING} FROM cleaned JOIN starts USING (partition) WHERE "offset" >= start"""
+
+MERGED_CATEGORY_SUMMARY_SQL = CLEANED_CTE + ",\n" + _ARCHIVE_CLEANED_CTE.replace("WITH ", "", 1) + """
+, both_sides AS (
+  SELECT category, follower_count, 1 AS b, 0 AS s FROM archive_cleaned WHERE last_modified < '2026-03-30 13:09:00+00'
+  UNION ALL SELECT category, follower_count, 0, 1 FROM cleaned WHERE "timestamp" >= '2026-03-30 13:09:00+00'
+)
+SELECT category, SUM(b)::BIGINT AS batch_count, SUM(s)::BIGINT AS stream_count, COUNT(*) AS count,
+  MAX(follower_count) AS max_follower_count
+FROM both_sides GROUP BY category"""

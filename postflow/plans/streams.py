@@ -10,27 +10,42 @@ under the session's checkpoint folder is used.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from postflow.schemas import TOPIC_SCHEMA
+from postflow.schemas import SERVING_SCHEMA, TOPIC_SCHEMA
 
 from postflow.sources import serving
 from postflow.sources.tables import read_table, table_path
-from postflow.sources.topic import read_topic_stream
+from postflow.sources.topic import offsets_since, read_topic_stream
 from postflow.streaming import jobs as J
 from postflow.workspace import run_folder
 
+POSITIONED_SCHEMA = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), *SERVING_SCHEMA.fields]
+)
+
 # New files of the topic that one micro-batch reads at most.
 MAX_FILES = 1_000
 
 
-def topic_stream(spark: SparkSession, folder: str, max_files: int = MAX_FILES) -> DataFrame:
+# Where a replay starts unless it is told: the first day that a faulty run may have spoiled.
+REPLAY_SINCE = datetime(2026, 3, 20, tzinfo=timezone.utc)
+
+
+def topic_stream(
+    spark: SparkSession, folder: str, max_files: int = MAX_FILES, starting_offsets: Mapping[int, int] | None = None
+) -> DataFrame:
     """The topic's landing table as a stream, be it one file or a folder of part files."""
     path = table_path(folder, "topic_messages")
     spark.read.schema(TOPIC_SCHEMA).parquet(path)  # a stream over a missing table would just be empty
     # as a pattern, the path stands for a single file as well as for a folder
-    return read_topic_stream(spark, f"{path[:-1]}[{path[-1]}]", max_files_per_trigger=max_files)
+    return read_topic_stream(spark, f"{path[:-1]}[{path[-1]}]", max_files_per_trigger=max_files, starting_offsets=starting_offsets)
 
 
 def _running(
@@ -101,6 +116,43 @@ def stream_load_restart(spark: SparkSession, folder: str, root: str | None = Non
     return serving.read_batches(spark, f"{root}/sink")
 
 
+def stream_replay_since(
+    spark: SparkSession, folder: str, since: datetime = REPLAY_SINCE, root: str | None = None, max_files: int = MAX_FILES,
+    loaded: str | None = None,
+) -> DataFrame:
+    """Load again every message from each partition's first offset sent at or after ``since``.
+
+    Returns the replayed rows. The serving table at ``{root}/serving`` holds them in
+    place of the rows that the same messages left in the table ``loaded`` (with
+    ``partition`` and ``offset``), and all other rows of that table. Repeating a replay
+    with the same ``root`` leaves the tables as they are.
+    """
+    root = root or run_folder(spark, "stream_replay_since")
+    starts = offsets_since(read_table(spark, folder, "topic_messages"), since)
+    J.load_positions(topic_stream(spark, folder, max_files, starts), f"{root}/checkpoint", f"{root}/replayed")
+    replayed = serving.read_or_empty(spark, f"{root}/replayed", POSITIONED_SCHEMA).drop(serving.BATCH_COLUMN)
+    if loaded:
+        first = spark.createDataFrame(list(starts.items()), "partition int, start long")
+        kept = spark.read.parquet(loaded).join(F.broadcast(first), "partition", "left").where("start is null or offset < start")
+        serving.replace_table(kept.select(*replayed.columns).unionByName(replayed), f"{root}/serving")
+    return replayed
+
+
+def stream_post_versions(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
+    """Per post, kept from the stream: messages, distinct cleaned versions, first and last client time.
+
+    The state has one small row per version, so a post that is sent all the time is
+    counted in parts; they are added up when the table is read.
+    """
+    versions = _running(
+        spark, folder, "stream_post_versions", J.post_versions, root, ("unique_id", "version"), max_files=max_files
+    )
+    return versions.where("unique_id is not null").groupBy("unique_id").agg(
+        F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("versions"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+    )
+
+
 def stream_dedup_redeliveries(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Streaming load that lets each distinct payload through once."""
     root = root or run_folder(spark, "stream_dedup_redeliveries")

@@ -9,7 +9,8 @@ Both give the same DataFrame, so every job downstream is the same.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +102,13 @@ def end_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
 
 
+def offsets_since(messages: DataFrame, since: datetime) -> dict[int, int]:
+    """Per partition, its lowest offset sent at or after ``since``, else the offset after its last message."""
+    first = F.min(F.when(F.col("timestamp") >= F.lit(since), F.col("offset")))
+    starts = messages.groupBy("partition").agg(F.coalesce(first, F.max("offset") + 1).alias("start"))
+    return {r["partition"]: r["start"] for r in starts.collect()}
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per topic partition: end offset, committed offset (0 if none) and lag."""
     ends = end_offsets(messages)
@@ -135,6 +143,7 @@ def assign_offsets(
     topic: str,
     partitions: int,
     start_offsets: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Give unkeyed payloads a partition and gapless offsets, as a topic does.
 
@@ -142,7 +151,8 @@ def assign_offsets(
     that fixes the order within a partition, so a rerun assigns the same
     positions. Partitions are picked by a hash of ``order_by``, which spreads
     payloads evenly. ``start_offsets`` (``partition``, ``end_offset``) appends
-    after existing messages; without it every partition starts at 0.
+    after existing messages; without it every partition starts at 0. The
+    columns in ``keep`` stay beside the message's own.
     """
     placed = records.withColumn(
         "partition", F.pmod(F.xxhash64(F.col(order_by)), F.lit(partitions)).cast("int")
@@ -161,6 +171,7 @@ def assign_offsets(
         (base + F.col("_pos")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
+        *keep,
     )
 
 

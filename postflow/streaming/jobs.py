@@ -84,9 +84,7 @@ def load_from_progress(messages: DataFrame, commits: DataFrame, checkpoint: str,
     done = committed_offsets(commits)
     joined = messages.join(F.broadcast(done), on="partition", how="left")
     start_at = F.coalesce(F.col("committed_offset"), F.lit(0).cast("bigint"))
-    fresh = joined.where(F.col("offset") >= start_at).drop("committed_offset")
-    cleaned = C.clean_messages(fresh, keep=("partition", "offset"))
-    run_to_end(cleaned.writeStream.foreachBatch(batch_writer(path)), checkpoint)
+    load_positions(joined.where(F.col("offset") >= start_at).drop("committed_offset"), checkpoint, path)
 
 
 # Salt buckets for deduplicating copies: the copies of one payload are first
@@ -196,6 +194,20 @@ def latest_state(messages: DataFrame) -> DataFrame:
     return latest.select("unique_id", *values, "last_timestamp")
 
 
+def post_versions(messages: DataFrame) -> DataFrame:
+    """Per post and distinct cleaned version: messages, first and last client time."""
+    cleaned = C.clean_messages(messages, keep=("timestamp",))
+    return cleaned.groupBy("unique_id", C.record_digest().alias("version")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+
+
+def load_positions(messages: DataFrame, checkpoint: str, path: str) -> None:
+    """Load every message, cleaned, with its ``partition`` and ``offset``."""
+    cleaned = C.clean_messages(messages, keep=("partition", "offset"))
+    run_to_end(cleaned.writeStream.foreachBatch(batch_writer(path)), checkpoint)
+
+
 def preview(
     df: DataFrame,
     *,

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 
-TABLES = ("topic_messages", "ingest_requests", "archive_objects", "serving_posts", "offset_commits")
+TABLES = ("topic_messages", "ingest_requests", "archive_objects", "serving_posts", "offset_commits", "request_messages")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
