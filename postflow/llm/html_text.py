@@ -109,15 +109,19 @@ def blocks(html: str) -> list[Block]:
             parts.append(" ")
         if m[1]:
             depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].name == name), 0)
-            if depth:
+            if depth and name in INLINE:  # the blocks inside it stay open
+                del path[depth]
+            elif depth:
                 del path[depth:]
         elif name in HIDDEN and not m[3].endswith("/"):
             # a head ends at the body when its end tag is missing
             close = re.compile(rf"</{name}\s*>" + r"|(?=<body[\s>])" * (name == "head"), re.I).search(html, at)
             at = close.end() if close else len(html)
         elif name not in EMPTY and not m[3].endswith("/"):
-            if name == "p" and path[-1].name == "p" or name == "li" and path[-1].name == "li":
-                path.pop()
+            if name not in INLINE:
+                outer = next(i for i in range(len(path) - 1, -1, -1) if path[i].name not in INLINE)
+                if path[outer].name == "p" or name == path[outer].name == "li":
+                    del path[outer:]
             serial += 1
             path.append(Element(name, _score(name, m[3]), serial))
     add(html[at:])

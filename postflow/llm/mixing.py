@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from postflow.llm.common import broadcast_if_small, n_words, staged
 
 #: Bands per unit of the rank's logarithm.
-BANDS = 4096
+BANDS = 512
 #: Documents after the end of a source's sample that may close its gap.
 CLOSING = 256
 

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.common import meet_in_blocks, staged
@@ -178,5 +178,5 @@ def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     first = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("key"))
     stay = grouped.groupBy("component", F.col("component_id").isNull()).agg(F.min(first)["key"].alias("_key")).select("_key")
     rows = docs.select(F.struct("*").alias("row"), key.alias("_key")).join(stay.distinct(), "_key", "left_semi")
-    one = Window.partitionBy("_key").orderBy("_key")
-    return rows.withColumn("_n", F.row_number().over(one)).where("_n = 1").select("row.*")
+    # of rows repeated very often, each task passes on one
+    return rows.groupBy("_key").agg(F.first("row").alias("row")).select("row.*")
