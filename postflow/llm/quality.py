@@ -2,9 +2,11 @@
 
 Every document is measured over its whole text and held against simple rules.
 How often the rules fail on a host says more about its next document than that
-document alone, so failures are aggregated by host, each host's rate is shrunk
-towards the rate of all hosts with a beta prior fitted to them, and hosts whose
-shrunk rate is too high are rejected with all their documents.
+document alone, so failures are aggregated by host and each host's rate is shrunk
+towards the rate of all hosts with a beta prior fitted to them. Documents that fail a
+rule are rejected, but where only the softer ones fail (symbols, repeated lines) they
+stay if their host's rate is far below the usual one. Hosts whose shrunk rate is too
+high are rejected with all their documents.
 
 Defined results: a NULL or empty text has no words and fails; documents
 without a host (NULL) are judged on their own; repeated rows count as often as
@@ -27,6 +29,8 @@ MAX_SYMBOLS_PER_WORD = 0.5
 MAX_DUPLICATE_LINES_PER_WORD = 0.05
 #: A host is rejected when its shrunk failure rate reaches this.
 MAX_HOST_RATE = 0.6
+#: A host is trusted when its shrunk failure rate is at most this share of the rate of all documents.
+TRUSTED_SHARE = 0.25
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _SPACE = b" \t\n\v\f\r"
@@ -70,7 +74,7 @@ def base_failed(m: Column) -> Column:
 
 
 def rule_failed(m: Column) -> Column:
-    """Whether any rule fails, the softer ones that only count against the host included."""
+    """Whether any rule fails, the softer ones that a trusted host outweighs included."""
     return (
         base_failed(m)
         | (m["n_symbols"] > MAX_SYMBOLS_PER_WORD * m["n_words"])
@@ -79,7 +83,7 @@ def rule_failed(m: Column) -> Column:
 
 
 def host_verdicts(measured: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """One row per host: documents, failures, shrunk failure rate and whether it is rejected.
+    """One row per host: documents, failures, shrunk failure rate and whether it is rejected or trusted.
 
     ``measured`` has the columns ``host`` and ``m`` (the measures). The beta
     prior comes from the mean and variance of the hosts' rates (method of
@@ -102,20 +106,28 @@ def host_verdicts(measured: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataF
     between = max((fit["variance"] or 0.0) - noise, 1e-4)
     strength = max(mean * (1 - mean) / between - 1, 1.0)
     shrunk = (F.col("failures") + mean * strength) / (F.col("docs") + strength)
-    return hosts.withColumn("rate", shrunk).withColumn("rejected", shrunk >= max_rate)
+    return (
+        hosts.withColumn("rate", shrunk)
+        .withColumn("rejected", shrunk >= max_rate)
+        .withColumn("trusted", ~F.col("rejected") & (shrunk <= TRUSTED_SHARE * mean))
+    )
 
 
 def judge(measured: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``.
 
-    Only rejected hosts are joined back; they are broadcast when counted to be few.
+    Only hosts that change a verdict are joined back: rejected ones, and trusted ones with
+    failures. They are broadcast when counted to be few.
     """
-    rejected = broadcast_if_small(verdicts.where("rejected").select("host", F.lit(True).alias("_rejected")))
+    decisive = broadcast_if_small(
+        verdicts.where("rejected or (trusted and failures > 0)").select("host", F.col("trusted").alias("_trusted"))
+    )
+    passed = ~rule_failed(F.col("m")) & F.coalesce("_trusted", F.lit(True))
     return (
-        measured.join(rejected, "host", "left")
+        measured.join(decisive, "host", "left")
         .withColumn("base_failed", base_failed(F.col("m")))
-        .withColumn("kept", ~F.col("base_failed") & F.col("_rejected").isNull())
-        .drop("_rejected")
+        .withColumn("kept", ~F.col("base_failed") & (passed | F.coalesce("_trusted", F.lit(False))))
+        .drop("_trusted")
     )
 
 
