@@ -26,7 +26,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with weights 1, 2, 3 by source takes."""
     sizes = staged(mixing.sized(read_table(spark, folder, "documents")), "mix_sizes")
     targets = staged(mixing.source_targets(sizes), "mix_targets")
-    mixed = mixing.copies(sizes, staged(mixing.mix_plan(sizes, targets), "mix_plan"))
+    mixed = mixing.copies(sizes, mixing.mix_plan(sizes, targets))
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )

@@ -6,15 +6,16 @@ a sample. Documents are ranked by their random odds divided by their odds of
 inclusion (Pareto order sampling), and taken in that order while they fit into the
 words that remain, so the size of the sample is fixed while probabilities
 differ: longer documents, which carry more context, have higher odds. Where the next one
-is too long, the documents that follow it close the gap as far as they fit.
+is too long for the words that remain, it is passed over and the sample goes on with
+the documents that still fit, until none does or next to nothing remains.
 
 The random number of a document comes from a hash of its id and text, so reruns
 agree. No source is sorted in one task: ranks are counted in narrow bands, and
-only the band in which a source's sample ends is put in order.
+only the band in which a source's words run out is put in order.
 
 Defined results: NULL and empty texts have size 0 and take 0 words; NULL is a
-source of its own, ordered last; repeated rows share their random number and are
-taken or left together; an empty table gives an empty result.
+source of its own, ordered last; repeated rows share their random number, and as many of
+them are taken as fit; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from postflow.llm.common import broadcast_if_small, n_words, staged
 
 #: Bands per unit of the rank's logarithm.
 BANDS = 512
-#: Documents after the end of a source's sample that may close its gap.
-CLOSING = 256
+#: Share of the words to sample that may stay open where shorter documents would still fit.
+NEGLIGIBLE = 1e-4
 
 
 def sized(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
@@ -84,93 +85,96 @@ def _rank(size: Column, u: Column, left: Column, source_size: Column, docs: Colu
     return F.log(u / (1 - u)) - F.log(share / (1 - share) * longer)
 
 
-def _fill(documents: Column, gap: Column) -> Column:
-    """The random numbers of those ``documents`` that, taken in order, still fit into ``gap`` words."""
-    fits = lambda seen, d: F.struct((seen["gap"] - d["size"]).alias("gap"), F.concat(seen["u"], F.array(d["u"])).alias("u"))
-    return F.aggregate(
-        documents, F.struct(gap.cast("double").alias("gap"), F.array().cast("array<double>").alias("u")),
-        lambda seen, d: F.when(d["size"] <= seen["gap"], fits(seen, d)).otherwise(seen), lambda seen: seen["u"],
-    )
-
-
-def mix_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """``targets`` with ``whole`` copies for every document and where the sample ends.
+def _next_cut(sizes: DataFrame, unfilled: DataFrame) -> DataFrame:
+    """Where each source's documents that still fit, taken in order of rank, exceed its ``gap``.
 
-    The sample takes the ranks up to ``last_rank`` and the documents whose random
-    numbers are in ``closing``.
-
-    ``sizes`` and ``targets`` are read more than once; stage them first.
+    Gives the ``_last`` rank taken whole, the words ``_open`` after it, and the repeated
+    rows that are taken in ``part``: their random number and how many of them fit.
     """
-    targets = targets.withColumn(
-        "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
-    ).withColumn("_left", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-    same = sizes["source"].eqNullSafe(targets["source"])
-    ranked = (
-        sizes.join(broadcast_if_small(targets), same)
-        .where("size > 0 and _left >= 1")
-        .select(
-            targets["source"], "size", "u", "_left",
-            _rank(F.col("size"), F.col("u"), F.col("_left"), F.col("source_size"), F.col("docs")).alias("rank"),
-        )
-        .withColumn("band", F.floor(F.col("rank") * BANDS))
+    unfilled = broadcast_if_small(unfilled.withColumnRenamed("source", "_source"))
+    fitting = (
+        sizes.join(unfilled, sizes["source"].eqNullSafe(F.col("_source")))
+        .withColumn("rank", _rank(F.col("size"), F.col("u"), F.col("_left"), F.col("source_size"), F.col("docs")))
+        .where((F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (F.col("rank") > F.col("after") + 1e-12))
+        .select("_source", "size", "u", "gap", "rank", F.floor(F.col("rank") * BANDS).alias("band"))
     )
-    so_far = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_source").orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
+    band = F.struct("band", (F.col("until") - F.col("words")).alias("words"))
     last_band = (
-        ranked.groupBy("source", "band")
-        .agg(F.sum("size").alias("words"), F.first("_left").alias("_left"))
+        fitting.groupBy("_source", "band")
+        .agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
         .withColumn("until", F.sum("words").over(so_far))
-        .where("until >= _left")
-        .groupBy("source")
-        .agg(F.min_by(F.struct("band", (F.col("until") - F.col("words")).alias("words")), "band").alias("last"))
+        .groupBy(F.col("_source").alias("_of"))
+        .agg(F.coalesce(F.min_by(band, F.when(F.col("until") > F.col("gap"), F.col("band"))), F.max_by(band, "band")).alias("last"))
     )
-    last_band = broadcast_if_small(last_band.withColumnRenamed("source", "_source"))
-    in_order = Window.partitionBy("source").orderBy("rank")
-    ends = (
-        ranked.join(last_band, ranked["source"].eqNullSafe(F.col("_source")) & (F.col("band") == F.col("last.band")))
-        .withColumn("until", F.col("last.words") + F.sum("size").over(in_order))
-        .withColumn("_fits", F.col("until") <= F.col("_left"))
+    in_order = Window.partitionBy("_source").orderBy("rank")
+    fits = F.col("until") <= F.col("gap")
+    return (
+        fitting.join(broadcast_if_small(last_band), F.col("_source").eqNullSafe(F.col("_of")) & (F.col("band") == F.col("last.band")))
+        .groupBy("_source", "rank", "u", "size")
+        .agg(F.count("*").alias("n"), F.first("gap").alias("gap"), F.first("last.words").alias("before"))
+        .withColumn("until", F.col("before") + F.sum(F.col("n") * F.col("size")).over(in_order))
         .groupBy("_source")
         .agg(
-            F.coalesce(F.max(F.when(F.col("_fits"), F.col("rank"))), F.min("rank") - 1e-9).alias("last_rank"),
-            (F.first("_left") - F.coalesce(F.max(F.when(F.col("_fits"), F.col("until"))), F.first("last.words"))).alias("_gap"),
+            F.coalesce(F.max(F.when(fits, F.col("rank"))), F.min("rank") - 1e-9).alias("_last"),
+            (F.first("gap") - F.coalesce(F.max(F.when(fits, F.col("until"))), F.first("before"))).alias("_open"),
+            F.min_by(F.struct("u", "size"), F.when(~fits, F.col("rank"))).alias("_next"),
+        )
+        .withColumn("_n", F.coalesce(F.floor(F.col("_open") / F.col("_next.size")), F.lit(0)))
+        .select(
+            "_source", "_last", (F.col("_open") - F.col("_n") * F.coalesce("_next.size", F.lit(0))).alias("_open"),
+            F.when(F.col("_n") > 0, F.struct(F.col("_next.u").alias("u"), F.col("_n").alias("n"))).alias("part"),
         )
     )
-    ends = broadcast_if_small(staged(ends, "mix_ends"))
-    next_ranks = Window.partitionBy("_source").orderBy("rank")
-    fitting = (
-        ranked.join(ends, ranked["source"].eqNullSafe(ends["_source"]))
-        .where((F.col("rank") > F.col("last_rank") + 1e-12) & (F.col("size") <= F.col("_gap")))
-    )
-    # only the bands that hold the next CLOSING documents are put in order
-    bands_before = Window.partitionBy("_source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    last_closing = (
-        fitting.groupBy("_source", "band").agg(F.count("*").alias("n"))
-        .withColumn("before", F.coalesce(F.sum("n").over(bands_before), F.lit(0))).where(F.col("before") < CLOSING)
-        .groupBy(F.col("_source").alias("_ending")).agg(F.max("band").alias("last_closing"))
-    )
-    closing = (
-        fitting.join(broadcast_if_small(last_closing), F.col("_source").eqNullSafe(F.col("_ending")) & (F.col("band") <= F.col("last_closing")))
-        .withColumn("_n", F.row_number().over(next_ranks)).where(F.col("_n") <= CLOSING)
-        .groupBy("_source").agg(F.first("_gap").alias("_gap"), F.sort_array(F.collect_list(F.struct("rank", "size", "u"))).alias("next"))
-        .select(F.col("_source").alias("_of"), _fill(F.col("next"), F.col("_gap")).alias("closing"))
-    )
-    return (
-        targets.join(ends, targets["source"].eqNullSafe(ends["_source"]), "left")
-        .join(broadcast_if_small(closing), targets["source"].eqNullSafe(F.col("_of")), "left")
-        .drop("_source", "_of", "_gap")
+
+
+def mix_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with ``whole`` copies for every document and what the sample takes.
+
+    The sample takes the documents of each of the ``cuts``, which are ranks ``after`` one
+    and up to another of documents no longer than a ``gap``, and ``n`` rows of each of the ``parts``.
+
+    ``sizes`` and ``targets`` are read more than once; stage them first.
+    """
+    plan = (
+        targets.withColumn(
+            "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
+        )
+        .withColumn("_left", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
+        .withColumn("gap", F.col("_left"))
+        .withColumn("after", F.lit(float("-inf")))
+        .withColumn("cuts", F.array().cast("array<struct<after:double,last:double,gap:double>>"))
+        .withColumn("parts", F.array().cast("array<struct<u:double,n:bigint>>"))
     )
+    while True:
+        unfilled = plan.where((F.col("gap") >= 1) & (F.col("gap") > NEGLIGIBLE * F.col("_left")))
+        cut = staged(_next_cut(sizes, unfilled.select("source", "source_size", "docs", "_left", "gap", "after")), "mix_cuts")
+        if cut.isEmpty():
+            return plan.drop("gap", "after")
+        taken = F.struct("after", F.col("_last").alias("last"), "gap")
+        plan = staged(
+            plan.join(broadcast_if_small(cut), plan["source"].eqNullSafe(cut["_source"]), "left").select(
+                *targets.columns, "whole", "_left",
+                F.coalesce("_open", F.lit(0.0)).alias("gap"),
+                F.coalesce("_last", "after").alias("after"),
+                F.when(F.col("_last").isNull(), F.col("cuts")).otherwise(F.concat("cuts", F.array(taken))).alias("cuts"),
+                F.when(F.col("part").isNull(), F.col("parts")).otherwise(F.concat("parts", F.array("part"))).alias("parts"),
+            ),
+            "mix_plan",
+        )
 
 
 def copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     """``sizes`` with its source's figures and the ``copies`` that the mix takes of each document."""
     plan = plan.withColumnRenamed("source", "_source")
     rank = _rank(F.col("size"), F.col("u"), F.col("_left"), F.col("source_size"), F.col("docs"))
-    in_sample = F.coalesce(rank <= F.col("last_rank") + 1e-12, F.lit(False)) | F.coalesce(F.array_contains("closing", F.col("u")), F.lit(False))
-    sampled = (F.col("size") > 0) & (F.col("_left") >= 1) & in_sample
+    in_cut = lambda c: (F.col("size") <= c["gap"]) & (F.col("_rank") > c["after"] + 1e-12) & (F.col("_rank") <= c["last"] + 1e-12)
+    sampled = (F.col("size") > 0) & F.exists("cuts", in_cut)
     return (
         sizes.join(broadcast_if_small(plan), sizes["source"].eqNullSafe(F.col("_source")))
-        .withColumn("copies", (F.col("whole") + sampled.cast("int")).cast("int"))
-        .drop("_source", "_left", "last_rank", "closing", "whole", "docs", "u")
+        .withColumn("_rank", F.when(F.col("_left") >= 1, rank))
+        .withColumn("copies", (F.col("whole") + F.coalesce(sampled, F.lit(False)).cast("int")).cast("int"))
+        .drop("_source", "_left", "_rank", "cuts", "parts", "whole", "docs", "u")
     )
 
 
@@ -178,6 +182,6 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
         weights: Sequence[float] = (1, 2, 3), max_copies: int = 3) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it takes them, columns unchanged."""
     sizes = staged(sized(docs, doc_id, text, source), "mix_sizes")
-    plan = staged(mix_plan(sizes, staged(source_targets(sizes, weights, max_copies), "mix_targets")), "mix_plan")
+    plan = mix_plan(sizes, staged(source_targets(sizes, weights, max_copies), "mix_targets"))
     taken = copies(sized(docs, doc_id, text, source, keep_row=True), plan).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
