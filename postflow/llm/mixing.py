@@ -170,11 +170,40 @@ def copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     rank = _rank(F.col("size"), F.col("u"), F.col("_left"), F.col("source_size"), F.col("docs"))
     in_cut = lambda c: (F.col("size") <= c["gap"]) & (F.col("_rank") > c["after"] + 1e-12) & (F.col("_rank") <= c["last"] + 1e-12)
     sampled = (F.col("size") > 0) & F.exists("cuts", in_cut)
-    return (
+    some = F.get(F.filter("parts", lambda p: p["u"] == F.col("u")), F.lit(0))["n"]
+    found = (
         sizes.join(broadcast_if_small(plan), sizes["source"].eqNullSafe(F.col("_source")))
         .withColumn("_rank", F.when(F.col("_left") >= 1, rank))
         .withColumn("copies", (F.col("whole") + F.coalesce(sampled, F.lit(False)).cast("int")).cast("int"))
-        .drop("_source", "_left", "_rank", "cuts", "parts", "whole", "docs", "u")
+        .withColumn("_some", some)
+        .drop("_source", "_left", "_rank", "cuts", "parts", "whole", "docs")
+    )
+    if not plan.where(F.size("parts") > 0).isEmpty():
+        rest = found.where("_some is null")
+        found = rest.unionByName(_one_more(found.where("_some is not null")).select(rest.columns))
+    return found.drop("_some", "u")
+
+
+def _one_more(repeated: DataFrame) -> DataFrame:
+    """``repeated`` with one more copy for ``_some`` rows of each ``source`` and ``u``.
+
+    Rows are counted off in the tasks that wrote them, so that no task gets all repeats of a document.
+    """
+    repeated = staged(repeated.withColumn("_task", F.spark_partition_id()), "mix_repeated")
+    earlier = Window.partitionBy("source", "u").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = (
+        repeated.groupBy("source", "u", "_task").agg(F.count("*").alias("n"), F.first("_some").alias("some"))
+        .select(
+            F.col("source").alias("_of"), F.col("u").alias("_u"), F.col("_task").alias("_in"),
+            (F.col("some") - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("_wanted"),
+        )
+    )
+    same = F.col("source").eqNullSafe(F.col("_of")) & (F.col("u") == F.col("_u")) & (F.col("_task") == F.col("_in"))
+    nth = F.row_number().over(Window.partitionBy("source", "u", "_task").orderBy(F.lit(0)))
+    return (
+        repeated.withColumn("_nth", nth)
+        .join(broadcast_if_small(wanted), same)
+        .withColumn("copies", F.col("copies") + (F.col("_nth") <= F.col("_wanted")).cast("int"))
     )
 
 
