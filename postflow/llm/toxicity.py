@@ -1,16 +1,13 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled documents are the examples. Documents are vectors of
-TF-IDF weights over the terms (words and word beginnings) that tell toxic ones apart in the sample; how rare a
-term is, is counted over all documents. A document's nearest examples by exact cosine
-vote, each with its similarity, and a share of the sample's base rate calibrates
-the result. The neighbours are given as evidence.
-
-The examples are held in a block-max inverted index: postings are cut into blocks of
-examples, the largest weight of a term in each block bounds what the block can score, and
-blocks that can't reach the neighbours found so far are skipped.
-
-Defined results: documents without a telling term, NULL and empty texts included, score
+A bounded sample of each label's documents are the examples. Documents are
+vectors of TF-IDF weights over all terms (words and word beginnings) of the examples; how
+rare a term is, is counted over all documents, and terms that surely occur more often in toxic
+examples weigh more. A document's nearest examples by exact cosine vote, each with its
+similarity and with the number of labelled documents that it stands for, and a share of the
+base rate calibrates the result. The neighbours are given as evidence.
+
+Defined results: documents without a term of the examples, NULL and empty texts included, score
 the rate of toxic labels among such examples; without labelled examples every score is
 0; repeated rows give equal results; an empty table gives an empty result.
 """
@@ -20,7 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,13 +25,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents used as examples, and terms that make up the vectors, at most.
+#: Labelled documents used as examples, at most; either label has a right to half of them.
 MAX_EXAMPLES = 10_000
-MAX_TERMS = 4_096
-#: Share of toxic documents among those with a term that makes it telling.
-LEAST_SHARE = 0.75
 NEIGHBOURS = 15
-BLOCK = 64
 #: Weight of the base rate in the vote, in neighbours of similarity 1.
 PRIOR_WEIGHT = 0.5
 
@@ -57,32 +50,26 @@ def terms(text: str | None, wanted: Container[str] | None = None) -> dict[str, i
     return found
 
 
-def telling_terms(counts: DataFrame) -> list[str]:
-    """Terms of which surely most occurrences are in toxic examples.
+def emphasis(toxic: int, other: int, n_toxic: int, n_other: int) -> float:
+    """Weight of a term, 1 or more, from the number of toxic and other examples with it.
 
-    ``counts`` has for each term the number of toxic and other examples with it. The
-    share of toxic ones is taken at the lower end of its 95 % interval (Wilson's), so
-    rare terms need to be purer.
+    It grows with the lower end of the 95 % interval of the logarithm of how many times as
+    often the term is in toxic examples as in others, so rare terms need to be purer.
     """
-    n, z = F.col("toxic") + F.col("other"), 1.96
-    share = F.col("toxic") / n
-    least = (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
-    best = counts.where(least >= LEAST_SHARE).orderBy(F.desc("toxic"), "other", "term").limit(MAX_TERMS)
-    return [r["term"] for r in best.collect()]
+    ratio = math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((other + 0.5) / (n_other + 1))
+    return 1 + max(0.0, ratio - 1.96 * math.sqrt(1 / (toxic + 0.5) + 1 / (other + 0.5))) ** 2
 
 
-def count_terms(docs: DataFrame, wanted: list[str] | None = None) -> DataFrame:
+def count_terms(docs: DataFrame, wanted: Container[str] | None = None) -> DataFrame:
     """term, toxic and other: documents with the term by the column ``toxic`` (0 or 1).
 
     Counts are summed per task first. Only ``wanted`` terms count if given.
     """
-    chosen = None if wanted is None else frozenset(wanted)
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = (Counter(), Counter())
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                found[int(toxic)].update(terms(text, chosen).keys())
+                found[int(toxic)].update(terms(text, wanted).keys())
             names = list(found[0].keys() | found[1].keys())
             yield pd.DataFrame({"term": names, "toxic": [found[1][t] for t in names], "other": [found[0][t] for t in names]})
 
@@ -90,70 +77,98 @@ def count_terms(docs: DataFrame, wanted: list[str] | None = None) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
+@dataclass
+class Postings:
+    """One array per term, held end to end."""
+
+    starts: np.ndarray
+    values: np.ndarray
+
+    def __getitem__(self, term: int) -> np.ndarray:
+        return self.values[self.starts[term] : self.starts[term + 1]]
+
+
 @dataclass
 class Index:
-    """Examples by block, postings by term, and what a document without any term scores."""
+    """Examples (id, label), postings by term, and what a document without any term scores.
+
+    ``stands_for`` has the vote of an example by its label.
+    """
 
     rarity: dict[str, float]
     number: dict[str, int]
     examples: list[tuple[int, int]]
-    members: list[np.ndarray]
-    weights: list[np.ndarray]
-    starts: np.ndarray
-    largest: np.ndarray
+    members: Postings
+    weights: Postings
+    stands_for: tuple[float, float]
     base: float
     unknown: float
 
     def vector(self, counts: dict[str, int]) -> dict[int, float]:
         """Normalised TF-IDF weights by term number, from how often each term occurs."""
-        raw = {self.number[t]: (1 + math.log(n)) * self.rarity[t] for t, n in counts.items()}
-        norm = math.sqrt(sum(w * w for w in raw.values()))
-        return {t: raw[t] / norm for t in sorted(raw)}
+        return _vector(counts, self.rarity, self.number)
 
     def nearest(self, vector: dict[int, float], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """(cosine, example) of the ``k`` nearest examples, ties to the smaller number."""
-        terms_, query = list(vector), np.array(list(vector.values()))
-        bounds = query @ self.largest[terms_]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for t, q in zip(terms_, query):
-                a, b = self.starts[t, block], self.starts[t, block + 1]
-                scores[self.members[t][a:b] - block * BLOCK] += q * self.weights[t][a:b]
-            best = sorted(best + [(-scores[i], int(block) * BLOCK + int(i)) for i in np.flatnonzero(scores)])[:k]
-        return [(-s, i) for s, i in best]
+        scores = np.zeros(len(self.examples))
+        for t, q in vector.items():
+            scores[self.members[t]] += q * self.weights[t]
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        near = np.flatnonzero((scores >= least) & (scores > 0))
+        return [(float(scores[i]), int(i)) for i in near[np.argsort(-scores[near], kind="stable")][:k]]
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, float, int]]]:
         vector = self.vector(terms(text, self.rarity))
         near = self.nearest(vector) if vector else []
         if not near:
             return self.unknown, []
-        votes = sum(s * self.examples[i][1] for s, i in near) + PRIOR_WEIGHT * self.base
+        votes = [(s * self.stands_for[self.examples[i][1]], self.examples[i][1]) for s, i in near]
+        toxic = sum(v * label for v, label in votes) + PRIOR_WEIGHT * self.base
         evidence = [(self.examples[i][0], s, self.examples[i][1]) for s, i in near]
-        return min(1.0, votes / (sum(s for s, _ in near) + PRIOR_WEIGHT)), evidence
+        return min(1.0, toxic / (sum(v for v, _ in votes) + PRIOR_WEIGHT)), evidence
+
+
+def _vector(counts: dict[str, int], rarity: dict[str, float], number: dict[str, int]) -> dict[int, float]:
+    raw = {number[t]: (1 + math.log(n)) * rarity[t] for t, n in counts.items()}
+    norm = math.sqrt(sum(w * w for w in raw.values()))
+    return {t: raw[t] / norm for t in sorted(raw)}
 
 
-def build_index(examples: list[tuple[int, int, dict[str, int]]], rarity: dict[str, float]) -> Index:
-    """Index (id, label, term counts) examples; alike ones share blocks, so that bounds are tight."""
+def build_index(examples: Iterable[tuple[int, int, dict[str, int]]], rarity: dict[str, float],
+                labelled: tuple[int, int] | None = None) -> Index:
+    """Index (id, label, term counts) examples, drawn from ``labelled`` other and toxic documents."""
     number = {t: i for i, t in enumerate(sorted(rarity))}
-    toxic = sum(e[1] for e in examples)
-    index = Index(rarity, number, [], [], [], np.zeros((0, 1), int), np.zeros((0, 0)),
-                  toxic / len(examples) if examples else 0.0, 0.0)
-    vectors = [(index.vector(counts), doc_id, label) for doc_id, label, counts in examples]
-    empty = [label for v, _, label in vectors if not v]
-    index.unknown = (sum(empty) + index.base) / (len(empty) + 1)
-    held = sorted((v for v in vectors if v[0]), key=lambda v: (max(v[0], key=v[0].get), len(v[0]), v[1]))
-    index.examples = [(doc_id, label) for _, doc_id, label in held]
-    blocks = -(-len(held) // BLOCK)
-    index.largest, index.starts = np.zeros((len(number), blocks)), np.zeros((len(number), blocks + 1), dtype=int)
-    for t in range(len(number)):
-        index.members.append(np.array([i for i, (v, _, _) in enumerate(held) if t in v], dtype=int))
-        index.weights.append(np.array([v[t] for v, _, _ in held if t in v]))
-        index.starts[t] = np.searchsorted(index.members[t], np.arange(blocks + 1) * BLOCK)
-        np.maximum.at(index.largest[t], index.members[t] // BLOCK, index.weights[t])
-    return index
+    held, empty, found, weights = [], [0, 0], [np.zeros(0, np.int32)], [np.zeros(0)]
+    for doc_id, label, counts in examples:
+        vector = _vector(counts, rarity, number)
+        if not vector:
+            empty[label] += 1
+            continue
+        held.append((doc_id, label))
+        found.append(np.fromiter(vector.keys(), np.int32, len(vector)))
+        weights.append(np.fromiter(vector.values(), float, len(vector)))
+    members = np.repeat(np.arange(len(held), dtype=np.int32), [len(f) for f in found[1:]])
+    by_term = np.argsort(all_terms := np.concatenate(found), kind="stable")
+    starts = np.searchsorted(all_terms[by_term], np.arange(len(number) + 1))
+    drawn = [empty[y] + sum(label == y for _, label in held) for y in (0, 1)]
+    labelled = labelled or tuple(drawn)
+    share = sum(drawn) / max(1, sum(labelled))
+    stands_for = tuple(share * labelled[y] / drawn[y] if drawn[y] else 1.0 for y in (0, 1))
+    base = labelled[1] / max(1, sum(labelled))
+    silent = [empty[y] * stands_for[y] for y in (0, 1)]
+    return Index(rarity, number, held, Postings(starts, members[by_term]), Postings(starts, np.concatenate(weights)[by_term]),
+                 stands_for, base, (silent[1] + base) / (sum(silent) + 1))
+
+
+def draw_examples(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+    """doc_id, toxic and text of the examples, and how many others and toxic ones are labelled."""
+    labels = labelled.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    n = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    draw = lambda y: labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(
+        max(MAX_EXAMPLES // 2, MAX_EXAMPLES - n.get(1 - y, 0))
+    )
+    rows = docs.select("doc_id", "text").join(F.broadcast(draw(0).unionByName(draw(1))), "doc_id")
+    return rows.select("doc_id", "toxic", "text"), (n.get(0, 0), n.get(1, 0))
 
 
 def fit(docs: DataFrame, labelled: DataFrame) -> Index:
@@ -161,23 +176,18 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Index:
 
     Both have the column ``doc_id``; ``docs`` also has ``text``.
     """
-    sample = labelled.where("doc_id is not null and toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", F.col("toxic").cast("int"), "text")
+    examples, n_labelled = draw_examples(docs, labelled)
     examples = examples.persist()
-    chosen = telling_terms(count_terms(examples))
-    all_docs = docs.select("text", F.lit(0).alias("toxic"))
-    found = {r["term"]: r["other"] for r in count_terms(all_docs, chosen).collect()} if chosen else {}
+    drawn = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
+    counts = count_terms(examples).toArrow().to_pydict()
+    weight = {t: emphasis(a, b, drawn.get(1, 0), drawn.get(0, 0)) for t, a, b in zip(*(counts[c] for c in ("term", "toxic", "other")))}
+    found = count_terms(docs.select("text", F.lit(0).alias("toxic")), frozenset(weight)).toArrow().to_pydict() if weight else {"term": [], "other": []}
     n = docs.count()
-    rarity = {t: math.log((1 + n) / (1 + found.get(t, 0))) + 1 for t in chosen}
-    keep = frozenset(chosen)
-
-    @F.pandas_udf("map<string,long>")
-    def telling(texts: pd.Series) -> pd.Series:
-        return pd.Series([terms(t, keep) for t in texts], dtype=object)
-
-    rows = examples.select("doc_id", "toxic", telling("text").alias("counts")).collect()
+    rarity = {t: weight[t] * (math.log((1 + n) / (1 + k)) + 1) for t, k in zip(found["term"], found["other"])}
+    rows = examples.orderBy("doc_id").toLocalIterator()
+    index = build_index(((r["doc_id"], r["toxic"], terms(r["text"], rarity)) for r in rows), rarity, n_labelled)
     examples.unpersist()
-    return build_index([tuple(r) for r in rows], rarity)
+    return index
 
 
 def scored(text: Column, index: Index, spark) -> Column:
