@@ -1,6 +1,6 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of each label's documents are the examples. Documents are
+A bounded sample of each label's documents are the examples, one for each id. Documents are
 vectors of TF-IDF weights over all terms (words and word beginnings) of the examples; how
 rare a term is, is counted over all documents, and terms that surely occur more often in toxic
 examples weigh more. A document's nearest examples by exact cosine vote, each with its
@@ -161,14 +161,14 @@ def build_index(examples: Iterable[tuple[int, int, dict[str, int]]], rarity: dic
 
 
 def draw_examples(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
-    """doc_id, toxic and text of the examples, and how many others and toxic ones are labelled."""
-    labels = labelled.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    """doc_id, toxic and text of the examples, one row for each id, and how many others and toxic ones are labelled."""
+    labels = labelled.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     n = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     draw = lambda y: labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(
         max(MAX_EXAMPLES // 2, MAX_EXAMPLES - n.get(1 - y, 0))
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(draw(0).unionByName(draw(1))), "doc_id")
-    return rows.select("doc_id", "toxic", "text"), (n.get(0, 0), n.get(1, 0))
+    return rows.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), (n.get(0, 0), n.get(1, 0))
 
 
 def fit(docs: DataFrame, labelled: DataFrame) -> Index:
