@@ -45,6 +45,8 @@ BOILERPLATE = re.compile(
     r"comments?|replies|disqus|login|signup|search|pagination|toolbar|complementary|contentinfo)(?:$|[\s_-])", re.I,
 )
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|body)(?:$|[\s_-])", re.I)
+#: Names that tell what a page or post has, not what the element is.
+NEUTRAL = re.compile(r"(?<![\w-])(?:(?:has|with|without|no)-[\w-]+|comments?-(?:open|closed))(?![\w-])", re.I)
 NEIGHBOURS, SAME_PARENT = 0.5, 0.5
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -54,9 +56,13 @@ _SPACE = re.compile(r"\s+")
 
 @dataclass
 class Element:
+    """An open element, its score, the part of it that boilerplate names take, and its unlinked characters."""
+
     name: str
     score: float
     serial: int
+    penalty: float = 0.0
+    held: int = 0
 
 
 @dataclass
@@ -69,17 +75,25 @@ class Block:
     parent: int
 
 
-def _score(name: str, attributes: str) -> float:
+def _score(name: str, attributes: str) -> tuple[float, float]:
+    """Score of an element, and the part of it that boilerplate names take."""
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if attributes else ""
-    score = ELEMENTS.get(name, 0.0)
-    if names and name not in ("body", "html"):
-        score += -12.0 * bool(BOILERPLATE.search(names)) or 2.0 * bool(CONTENT.search(names))
-    return score
+    names = NEUTRAL.sub("", names)
+    if not names or name in ("body", "html"):
+        return ELEMENTS.get(name, 0.0), 0.0
+    penalty = -12.0 * bool(BOILERPLATE.search(names))
+    return ELEMENTS.get(name, 0.0) + 2.0 * (not penalty and bool(CONTENT.search(names))), penalty
 
 
 def blocks(html: str) -> list[Block]:
-    """The shown text of a page, block by block in page order."""
+    """The shown text of a page, block by block in page order.
+
+    Boilerplate names don't count on elements around the page's first article or main
+    element or, if it has none, around most of its unlinked text.
+    """
     found: list[Block] = []
+    paths: list[list[Element]] = []
+    has_main = False
     path = [Element("", 0.0, 0)]
     parts: list[str] = []
     linked = at = serial = 0
@@ -88,7 +102,10 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            found.append(Block(text, linked, sum(e.score for e in path), next(e.serial for e in reversed(path) if e.name not in INLINE)))
+            for e in path:
+                e.held += max(0, len(text) - linked)
+            paths.append(path[:])
+            found.append(Block(text, linked, 0.0, next(e.serial for e in reversed(path) if e.name not in INLINE)))
         parts.clear()
         linked = 0
 
@@ -123,9 +140,17 @@ def blocks(html: str) -> list[Block]:
                 if path[outer].name == "p" or name == path[outer].name == "li":
                     del path[outer:]
             serial += 1
-            path.append(Element(name, _score(name, m[3]), serial))
+            if name in ("article", "main") and not has_main:
+                has_main = True
+                for e in path:
+                    e.penalty = 0.0
+            score, penalty = _score(name, m[3])
+            path.append(Element(name, score, serial, penalty))
     add(html[at:])
     end_block()
+    most = sum(max(0, len(b.text) - b.linked) for b in found) / 2
+    for block, around in zip(found, paths):
+        block.score = sum(e.score + e.penalty * (has_main or e.held <= most) for e in around)
     return found
 
 
