@@ -25,8 +25,16 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements whose text is never part of what a page shows.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "select", "textarea", "button"}
+#: Elements whose text is never part of what a page shows: those that hold raw text up to their end tag, and others.
+RAW_TEXT = {"script", "style", "title", "iframe", "textarea"}
+HIDDEN = {"noscript", "template", "head", "svg", "math", "object", "select", "button"}
+#: What can stand in a head; anything else ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "template", *RAW_TEXT}
+#: Elements that end a hidden one whose end tag is missing.
+SECTIONS = set(
+    "address article aside blockquote body center dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li "
+    "main nav ol p pre section table td th tr ul".split()
+)
 #: Elements within a line of text; all others start a new block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
@@ -63,6 +71,8 @@ class Element:
     serial: int
     penalty: float = 0.0
     held: int = 0
+    hidden: bool = False
+    unclosed: bool = False
 
 
 @dataclass
@@ -85,6 +95,12 @@ def _score(name: str, attributes: str) -> tuple[float, float]:
     return ELEMENTS.get(name, 0.0) + 2.0 * (not penalty and bool(CONTENT.search(names))), penalty
 
 
+def _unclosed(name: str, html: str, at: int) -> bool:
+    """Whether a hidden element that starts before ``at`` has no end tag of its own."""
+    following = re.compile(rf"<(/?){name}(?=[\s/>])", re.I).search(html, at)
+    return not following or not following[1] and name in ("button", "select", "noscript")
+
+
 def blocks(html: str) -> list[Block]:
     """The shown text of a page, block by block in page order.
 
@@ -111,6 +127,8 @@ def blocks(html: str) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal linked
+        if any(e.hidden for e in path):
+            return
         parts.append(text)
         linked += len(text) * any(e.name == "a" for e in path)
 
@@ -130,10 +148,17 @@ def blocks(html: str) -> list[Block]:
                 del path[depth]
             elif depth:
                 del path[depth:]
-        elif name in HIDDEN and not m[3].endswith("/"):
-            # a head ends at the body when its end tag is missing
-            close = re.compile(rf"</{name}\s*>" + r"|(?=<body[\s>])" * (name == "head"), re.I).search(html, at)
+            continue
+        if path[-1].name == "head" and name not in IN_HEAD:
+            path.pop()
+        if name in SECTIONS and (ended := next((i for i, e in enumerate(path) if e.unclosed), 0)):
+            del path[ended:]
+        if name in RAW_TEXT and not m[3].endswith("/"):
+            close = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             at = close.end() if close else len(html)
+        elif name in HIDDEN and not m[3].endswith("/"):
+            serial += 1
+            path.append(Element(name, 0.0, serial, hidden=True, unclosed=name != "head" and _unclosed(name, html, at)))
         elif name not in EMPTY and not m[3].endswith("/"):
             if name not in INLINE:
                 outer = next(i for i in range(len(path) - 1, -1, -1) if path[i].name not in INLINE)
