@@ -28,10 +28,11 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 #: What may start a number, and the formats of numbers in order of precedence. A
-#: value never starts or ends inside a longer number, word or dotted sequence.
+#: value never starts or ends inside a longer number, word or dotted sequence,
+#: but a time may follow a date after a T.
 START = re.compile(r"[0-9+(]")
 NUMBERS = re.compile(
-    r"(?P<date>(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4})(?![\w@/-]|\.\d))"
+    r"(?P<date>(?<![\w./-])(?:\d{4}-\d{2}-\d{2}(?=T\d)|(?:\d{4}-\d{2}-\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4})(?![\w@/-]|\.\d)))"
     r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w@]|\.\d))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w@-]))"
     r"|(?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w@-]))"
