@@ -29,6 +29,9 @@ def is_valid_payload(value) -> Column:
 # JSON's white-space characters.
 _JSON_SPACE = " \t\n\r"
 
+# Member that marks the end of a text in the array that is parsed.
+_END = "_end_of_text"
+
 
 def has_object_shape(text) -> Column:
     """True when the text starts with ``{`` and ends with ``}`` (JSON white space aside).
@@ -42,23 +45,29 @@ def has_object_shape(text) -> Column:
     return F.coalesce(core.startswith("{") & core.endswith("}"), F.lit(False))
 
 
-def _one_object(text: Column, schema: T.StructType) -> Column:
-    """Array of the text's object, read with ``schema``, and an empty object; of another size if there is no one object.
+def _seal(text: Column) -> Column:
+    """A short text that the text itself can't hold: its own hash."""
+    return F.xxhash64(text).cast("string")
+
+
+def _one_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
+    """An array that starts with the text's object, read with ``schema``, and whether the text is that object alone.
 
     The parser stops after the first complete value. Inside brackets and
-    followed by another element, cut-off text, text after the object and
-    further values all change the number of elements or make the array
-    unreadable.
+    followed by an object with the text's hash, cut-off text, text after the object,
+    further values and text that closes the brackets itself all lose that
+    last element or move it.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
-    return F.from_json(wrapped, T.ArrayType(schema), PARSE_OPTIONS)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), _seal(text), F.lit('"}]'))
+    sealed = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+    found = F.when(has_object_shape(text), F.from_json(wrapped, T.ArrayType(sealed), PARSE_OPTIONS))
+    return found, F.get(found, F.lit(1)).getField(_END) == _seal(text)
 
 
 def is_json_object(text) -> Column:
     """True when the text is one complete JSON object, False otherwise (never NULL)."""
     text = F.col(text) if isinstance(text, str) else text
-    any_object = T.StructType([T.StructField("unique_id", T.StringType())])
-    return has_object_shape(text) & F.coalesce(F.size(_one_object(text, any_object)) == 2, F.lit(False))
+    return F.coalesce(_one_object(text, T.StructType([]))[1], F.lit(False))
 
 
 def is_one_json_value(text) -> Column:
@@ -67,8 +76,9 @@ def is_one_json_value(text) -> Column:
     Numbers of any length and repeated member names are fine.
     """
     text = F.col(text) if isinstance(text, str) else text
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
-    return F.coalesce(F.size(F.from_json(wrapped, T.ArrayType(T.StringType()), PARSE_OPTIONS)) == 2, F.lit(False))
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]'))
+    found = F.from_json(wrapped, T.ArrayType(T.StringType()), PARSE_OPTIONS)
+    return F.coalesce(F.get(found, F.lit(1)) == _seal(text), F.lit(False))
 
 
 def parse_payload_struct(text, schema: T.StructType) -> Column:
@@ -78,9 +88,9 @@ def parse_payload_struct(text, schema: T.StructType) -> Column:
     null or a value that does not fit the field's type gives NULL for that
     field only; text fields take strings unchanged and any other JSON value
     as compact JSON text. When the text is not one JSON object the struct
-    is NULL.
+    is NULL. The struct has one more field, for internal use.
     """
     text = F.col(text) if isinstance(text, str) else text
     # Both uses of the parsed array are always evaluated, so generated code parses once for them.
-    found = F.when(has_object_shape(text), _one_object(text, schema))
-    return F.get(found, F.when(F.size(found) == 2, 0).otherwise(-1))
+    found, alone = _one_object(text, schema)
+    return F.get(found, F.when(alone, 0).otherwise(-1))

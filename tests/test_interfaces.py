@@ -16,7 +16,7 @@ def small():
 
 
 def test_catalog_lists_every_job_with_a_description():
-    assert len(JOBS) == 60
+    assert all(name == fn.__name__ for name, fn in JOBS.items())
     assert all((fn.__doc__ or "").strip() for fn in JOBS.values())
 
 

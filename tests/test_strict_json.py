@@ -17,6 +17,8 @@ PAYLOADS = [
     ('{"index": 1}{"index": 2}', False),
     ('{"index": 1},{"index": 2}', False),
     ('{"index": 1}] [{"index": 2}', False),
+    ('{"index": 1},{}]}', False),
+    ('{"index": 1},{"_end_of_text": "1"}]}', False),
     ("{'index': 1}", False),
     ('{"title": "line\nbreak"}', False),
     ('{"title": "tab\there"}', False),
@@ -47,7 +49,7 @@ def test_every_reader_agrees_on_what_an_object_is(spark):
 @pytest.mark.parametrize(
     "text, valid",
     [("123456789012345678901234567890123456789012345", True), ('{"a": 1, "a": 2}', True), ("null", True), ('"x"', True),
-     ("1,2", False), ("1],[2", False), ("", False), ("{'a': 1}", False), ("NaN", False)],
+     ("1,2", False), ("1,0]", False), ('1,"0"]', False), ("1],[2", False), ("", False), ("{'a': 1}", False), ("NaN", False)],
 )
 def test_one_json_value(spark, text, valid):
     assert spark.createDataFrame([(text,)], "t string").select(is_one_json_value("t")).first()[0] is valid
