@@ -6,10 +6,10 @@ result for every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import ann, html_text, mixing, packing, pii, quality, repeats, secret_scan, simhash, toxicity
+from postflow.llm import ann, html_text, mixing, packing, pii, quality, quality_model, repeats, secret_scan, simhash, toxicity
 from postflow.llm.common import staged
 from postflow.sources.tables import read_table
 
@@ -17,6 +17,9 @@ from postflow.sources.tables import read_table
 PII_KEY_CONF = "spark.postflow.pii.key"
 PII_KEY = "postflow"
 
+#: Documents of at least this probability of good quality count as good.
+GOOD_QUALITY = 0.3
+
 
 def pii_key(spark: SparkSession) -> str:
     return spark.conf.get(PII_KEY_CONF, PII_KEY)
@@ -66,13 +69,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def held_out() -> Column:
+    """True for the fifth of the documents whose labels are kept for testing."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
     docs = read_table(spark, folder, "documents")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
     index = toxicity.fit(docs, labels)
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.scored(F.col("text"), index, spark).alias("r"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.scored(F.col("text"), index, spark).alias("r"))
     return scored.select(
         "doc_id", "held_out", "r.score", (F.col("r.score") >= 0.5).cast("int").alias("predicted"), "r.evidence"
     )
@@ -93,6 +100,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge(measured, quality.host_verdicts(measured)).select("doc_id", "m.*", "base_failed", "kept", "host")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, folder, "documents")
+    weights = quality_model.fit(docs, read_table(spark, folder, "labels").where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_model.scored(F.col("text"), weights, spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms for personal numbers, dates and addresses."""
     docs = read_table(spark, folder, "documents")
