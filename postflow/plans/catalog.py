@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.plans import archive, history, ingest, records, repair, state, streams
+from postflow.plans import archive, history, ingest, reach, records, repair, state, streams, watch
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -34,7 +34,7 @@ JOBS: dict[str, Job] = {
         for name in (
             "scan_archive", "scan_archive_inferred", "archive_gaps", "batch_refresh", "archive_incremental_load",
             "adhoc_sql", "archive_numbered_objects", "batch_stream_reconcile", "refresh_diff",
-            "topic_archive_refresh", "lambda_category_summary",
+            "topic_archive_refresh", "lambda_category_summary", "erase_posts",
         )
     },
     **{
@@ -53,6 +53,8 @@ JOBS: dict[str, Job] = {
             "stream_replay_since", "stream_post_versions",
         )
     },
-    **{name: getattr(history, name) for name in ("post_history", "daily_top_tags")},
+    **{name: getattr(history, name) for name in ("post_history", "daily_top_tags", "request_changes")},
+    **{name: getattr(reach, name) for name in ("weekly_category_reach", "category_totals", "tag_suggestions")},
+    **{name: getattr(watch, name) for name in ("stream_delivery_watch", "stream_resend_bursts", "stream_hourly_features")},
     **{name: getattr(repair, name) for name in ("ingest_to_topic_reconcile", "republish_lost_requests")},
 }

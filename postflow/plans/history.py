@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.text import utc_date, utc_hour
-from postflow.operators.clean import record_digest
+from postflow.operators.asof import current_version
+from postflow.operators.clean import clean_records, record_digest
 from postflow.operators.profile import tags
+from postflow.operators.validate import accepted_records
+from postflow.plans.ingest import validated
 from postflow.plans.records import cleaned
 from postflow.schemas import SERVING_COLUMNS
 from postflow.sources import serving
@@ -81,6 +84,23 @@ def post_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def request_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that each accepted request changes in its post, as the topic had it when the request came in.
+
+    ``current_from`` is when the post's record at that moment was sent; it and ``changed`` are NULL for new posts. Values are
+    compared by 64-bit hashes, so long texts don't take part in the join.
+    """
+    accepted = accepted_records(validated(spark, folder, ("request_id", "received_at", "body")), keep=("request_id", "received_at"))
+    hashes = [F.xxhash64(F.col(c), F.col(c).isNull()).alias(c) for c in VALUES]
+    requests = clean_records(accepted, keep=("request_id", "received_at")).select("request_id", "unique_id", "received_at", F.struct(*hashes).alias("wanted"))
+    records = cleaned(spark, folder, keep=ORDER).select("unique_id", *ORDER, F.struct(*hashes).alias("held"))
+    found = current_version(requests, records, "unique_id", at="received_at", since="timestamp", order=("partition", "offset"), values=("held",))
+    differing = F.array_compact(F.array(*[F.when(F.col(f"wanted.{c}") != F.col(f"current.held.{c}"), c) for c in VALUES]))
+    return found.select(
+        "request_id", "unique_id", "received_at", F.col("current.timestamp").alias("current_from"), F.when(F.col("current").isNotNull(), differing).alias("changed")
+    )
+
+
 def daily_top_tags(spark: SparkSession, folder: str, top: int = TOP_TAGS) -> DataFrame:
     """Each UTC day's most used tags by the posts that carry them, beside the day before."""
     rows = cleaned(spark, folder, keep=("timestamp",), columns=("unique_id", "tag_list"))

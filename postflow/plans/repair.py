@@ -21,7 +21,7 @@ REQUEST_TOPIC = "post-requests"
 REQUEST_SCHEMA = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("request_id", T.LongType())])
 
 
-def _values_digest() -> Column:
+def values_digest() -> Column:
     """Digest of a record's accepted values."""
     return F.sha2(F.to_json(F.struct(*CONTRACT_FIELDS)), 256)
 
@@ -33,8 +33,8 @@ def unmatched(requests: DataFrame, messages: DataFrame, staging: str) -> DataFra
     Numbers and digests are staged, so every body and payload is validated once.
     """
     bodies = messages.select("request_id", "partition", "offset", payload_text("value").alias("body"))
-    judged = V.validate_bodies(bodies).select("request_id", "partition", "offset", F.when(F.col("accepted"), _values_digest()).alias("digest"))
-    serving.replace_table(requests.select("request_id", _values_digest().alias("digest")), f"{staging}/requests")
+    judged = V.validate_bodies(bodies).select("request_id", "partition", "offset", F.when(F.col("accepted"), values_digest()).alias("digest"))
+    serving.replace_table(requests.select("request_id", values_digest().alias("digest")), f"{staging}/requests")
     serving.replace_table(judged, f"{staging}/messages")
     wanted, sent = (requests.sparkSession.read.parquet(f"{staging}/{t}") for t in ("requests", "messages"))
     # messages without a number or accepted values can't match; kept out of the join, they don't pile up on one key

@@ -497,3 +497,76 @@ MERGED_CATEGORY_SUMMARY_SQL = CLEANED_CTE + ",\n" + _ARCHIVE_CLEANED_CTE.replace
 SELECT category, SUM(b)::BIGINT AS batch_count, SUM(s)::BIGINT AS stream_count, COUNT(*) AS count,
   MAX(follower_count) AS max_follower_count
 FROM both_sides GROUP BY category"""
+
+# --- watching the stream ------------------------------------------------------
+
+DELIVERIES_SQL = _OUTCOMES_CTE + ", " + _outcomes('SELECT request_id, "timestamp", TRY(decode(value)) AS body FROM request_messages', 'request_id, "timestamp"', "sent_") + f""",
+wanted AS (SELECT request_id, received_at, {_ACCEPTED_VALUES} FROM outcomes WHERE len(errors) = 0),
+sent AS (SELECT request_id, "timestamp", {_ACCEPTED_VALUES} FROM sent_outcomes WHERE len(errors) = 0),
+delivered AS (
+  SELECT request_id, MIN("timestamp") AS delivered_at
+  FROM sent JOIN wanted USING (request_id, {", ".join(f'"{f}"' for f in _RAW_FIELDS)})
+  WHERE "timestamp" BETWEEN received_at AND received_at + INTERVAL 30 SECONDS GROUP BY request_id
+),
+latest AS (SELECT MAX(t) AS latest FROM (SELECT received_at AS t FROM ingest_requests UNION ALL SELECT "timestamp" FROM request_messages))
+SELECT request_id, received_at, CASE WHEN delivered_at IS NULL THEN 'lost' ELSE 'delivered' END AS status, delivered_at,
+  epoch_us(delivered_at) - epoch_us(received_at) AS delay_us
+FROM wanted LEFT JOIN delivered USING (request_id), latest
+WHERE delivered_at IS NOT NULL OR received_at + INTERVAL 30 SECONDS < latest"""
+
+RESEND_BURSTS_SQL = CLEANED_CTE + """
+, marked AS (
+  SELECT unique_id, "timestamp",
+    COALESCE("timestamp" > lag("timestamp") OVER (PARTITION BY unique_id ORDER BY "timestamp") + INTERVAL 1 HOUR, true)::INTEGER AS starts
+  FROM cleaned WHERE unique_id IS NOT NULL
+),
+numbered AS (SELECT *, SUM(starts) OVER (PARTITION BY unique_id ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS burst FROM marked)
+SELECT unique_id, MIN("timestamp") AS first_sent, MAX("timestamp") AS last_sent, COUNT(*) AS messages,
+  MAX("timestamp") + INTERVAL 1 HOUR < (SELECT MAX("timestamp") FROM topic_messages) AS ended
+FROM numbered GROUP BY unique_id, burst HAVING COUNT(*) > 1"""
+
+COMPLETE_HOURS_SQL = CLEANED_CTE + """
+, seen AS (
+  SELECT *, date_trunc('hour', "timestamp") AS hour_start,
+    MAX("timestamp") OVER (PARTITION BY partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+  FROM cleaned
+),
+slowest AS (SELECT MIN(latest) AS latest FROM (SELECT MAX("timestamp") AS latest FROM topic_messages GROUP BY partition))
+SELECT hour_start, category, COUNT(*) AS count, MAX(follower_count) AS max_follower_count
+FROM seen, slowest
+WHERE latest >= hour_start + INTERVAL 25 HOURS AND (clock IS NULL OR clock < hour_start + INTERVAL 25 HOURS)
+GROUP BY hour_start, category"""
+
+# --- requests against the topic -------------------------------------------------
+
+_DIFFERENCES = ", ".join(f"CASE WHEN r.{c} IS DISTINCT FROM c.{c} THEN '{c}' END" for c in _VALUES.split(", "))
+
+REQUEST_CHANGES_SQL = CLEANED_CTE + ",\n" + _outcomes(
+    "SELECT DISTINCT request_id, received_at, body FROM ingest_requests", "request_id, received_at", "asked_"
+) + f""",
+accepted AS (SELECT request_id, received_at, {_ACCEPTED_VALUES} FROM asked_outcomes WHERE len(errors) = 0),
+requests AS (SELECT request_id, received_at, {_COMPAT_CLEAN} FROM accepted)
+SELECT r.request_id, r.unique_id, r.received_at, c."timestamp" AS current_from,
+  CASE WHEN c.unique_id IS NOT NULL THEN list_filter([{_DIFFERENCES}], lambda x: x IS NOT NULL) END AS changed
+FROM requests r LEFT JOIN cleaned c ON c.unique_id = r.unique_id AND c."timestamp" <= r.received_at
+QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY c."timestamp" DESC NULLS LAST, c.partition DESC, c."offset" DESC) = 1"""
+
+# --- reach ----------------------------------------------------------------------
+
+CATEGORY_TOTALS_SQL = CLEANED_CTE + """
+, dated AS (SELECT "timestamp"::DATE AS day, category, is_image_or_video AS media, follower_count FROM cleaned)
+SELECT COALESCE(NULLIF(concat_ws(',', CASE WHEN GROUPING(day) = 0 THEN 'day' END, CASE WHEN GROUPING(category) = 0 THEN 'category' END,
+    CASE WHEN GROUPING(media) = 0 THEN 'media' END), ''), 'total') AS level,
+  day, category, media, COUNT(*) AS rows, MAX(follower_count) AS max_follower_count
+FROM dated GROUP BY CUBE (day, category, media)"""
+
+# Exact numbers of distinct posts, which the estimates come near.
+WEEKLY_REACH_SQL = CLEANED_CTE + """
+, dated AS (SELECT "timestamp"::DATE AS day, category, unique_id FROM cleaned),
+days AS (SELECT unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY))::DATE AS day FROM dated)
+SELECT days.day, category, COUNT(*) AS rows, COUNT(DISTINCT unique_id) AS posts
+FROM days JOIN dated ON dated.day BETWEEN days.day - 6 AND days.day GROUP BY ALL"""
+
+ERASED_ARCHIVE_SQL = """
+SELECT object_key, last_modified, body FROM archive_objects
+WHERE NOT COALESCE(contains(body, '7d1e0c52-8a4b-4f3e-9c61-2b5f8e0a9d47'), false)"""

@@ -90,6 +90,16 @@ def read_latest_batches(spark: SparkSession, path: str, keys: Sequence[str]) ->
     return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in values])
 
 
+def read_latest_or_empty(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """``read_latest_batches``, or no rows if no batch was ever written."""
+    try:
+        return read_latest_batches(spark, path, keys)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def compact_batches(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> DataFrame:
     """Write the folded current table of a per-batch change table to ``target``.
 

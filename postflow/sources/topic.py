@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postflow.operators.ordered import max_before, number_rows
 from postflow.schemas import TOPIC_SCHEMA
@@ -72,6 +73,13 @@ def read_topic_stream(
     return _from_offsets(reader.load(path), starting_offsets)
 
 
+def read_files_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int) -> DataFrame:
+    """A table's Parquet files as a stream, be it one file or a folder of part files."""
+    spark.read.schema(schema).parquet(path)  # a stream over a missing table would just be empty
+    # as a pattern, the path stands for a single file as well as for a folder
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def _from_offsets(messages: DataFrame, starting_offsets: Mapping[int, int] | None) -> DataFrame:
     if not starting_offsets:
         return messages
