@@ -34,6 +34,9 @@ POSITIONED_SCHEMA = T.StructType(
 MAX_FILES = 1_000
 
 
+# Offsets per part of a loaded table that is replaced as a whole.
+LOADED_BLOCK = 1 << 20
+
 # Where a replay starts unless it is told: the first day that a faulty run may have spoiled.
 REPLAY_SINCE = datetime(2026, 3, 20, tzinfo=timezone.utc)
 
@@ -117,27 +120,39 @@ def stream_load_restart(spark: SparkSession, folder: str, root: str | None = Non
 
 
 def stream_replay_since(
-    spark: SparkSession, folder: str, since: datetime = REPLAY_SINCE, root: str | None = None, max_files: int = MAX_FILES,
-    loaded: str | None = None,
+    spark: SparkSession, folder: str, since: datetime = REPLAY_SINCE, root: str | None = None, max_files: int = MAX_FILES
 ) -> DataFrame:
-    """Load again every message from each partition's first offset sent at or after ``since``.
+    """Load again every message from each partition's first offset sent at or after ``since``; return those rows.
 
-    Returns the replayed rows. The serving table at ``{root}/serving`` holds them in
-    place of the rows that the same messages left in the table ``loaded`` (with
-    ``partition`` and ``offset``), and all other rows of that table. Repeating a replay
-    with the same ``root`` leaves the tables as they are.
+    In the load's table ``{root}/serving`` they take the place of what the same messages left there before. If
+    there is no such table yet, the whole topic is loaded into it first. Each ``since`` has a checkpoint of its own; repeating a
+    replay leaves the table as it is.
     """
     root = root or run_folder(spark, "stream_replay_since")
+    table = f"{root}/serving"
+    if serving.read_or_empty(spark, table, POSITIONED_SCHEMA).isEmpty():
+        J.load_positions(topic_stream(spark, folder, max_files), f"{root}/checkpoint", f"{root}/loaded")
+        write_loaded(serving.read_or_empty(spark, f"{root}/loaded", POSITIONED_SCHEMA), table)
     starts = offsets_since(read_table(spark, folder, "topic_messages"), since)
-    J.load_positions(topic_stream(spark, folder, max_files, starts), f"{root}/checkpoint", f"{root}/replayed")
-    replayed = serving.read_or_empty(spark, f"{root}/replayed", POSITIONED_SCHEMA).drop(serving.BATCH_COLUMN)
-    if loaded:
-        first = spark.createDataFrame(list(starts.items()), "partition int, start long")
-        kept = spark.read.parquet(loaded).join(F.broadcast(first), "partition", "left").where("start is null or offset < start")
-        serving.replace_table(kept.select(*replayed.columns).unionByName(replayed), f"{root}/serving")
+    run = f"{root}/since={since.astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    J.load_positions(topic_stream(spark, folder, max_files, starts), f"{run}/checkpoint", f"{run}/replayed")
+    replayed = serving.read_or_empty(spark, f"{run}/replayed", POSITIONED_SCHEMA)
+    first = spark.createDataFrame(list(starts.items()), "partition int, start long")
+    # the rest of the blocks in which the replay starts; whole later blocks are replaced, earlier ones stay
+    rest = serving.read_or_empty(spark, table, POSITIONED_SCHEMA).join(F.broadcast(first), "partition").where(
+        f"offset < start and offset div {LOADED_BLOCK} = start div {LOADED_BLOCK}"
+    )
+    serving.replace_table(rest.select(*POSITIONED_SCHEMA.names).unionByName(replayed), f"{run}/rows")
+    write_loaded(serving.read_or_empty(spark, f"{run}/rows", POSITIONED_SCHEMA), table)
     return replayed
 
 
+def write_loaded(rows: DataFrame, path: str) -> None:
+    """Write loaded rows, with ``partition`` and ``offset``, in place of the blocks of offsets that they belong to."""
+    blocked = rows.withColumns({"topic_partition": F.col("partition"), "block": F.expr(f"offset div {LOADED_BLOCK}")})
+    serving.replace_partitions(blocked, path, ["topic_partition", "block"])
+
+
 def stream_post_versions(spark: SparkSession, folder: str, root: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Per post, kept from the stream: messages, distinct cleaned versions, first and last client time.
 

@@ -57,7 +57,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fm
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or one without rows if nothing was written there yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise

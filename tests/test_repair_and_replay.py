@@ -1,6 +1,7 @@
 """Republishing lost requests and replaying a load, reruns included."""
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -32,18 +33,21 @@ def test_lost_requests_are_published_once(spark, tmp_path):
     assert repair.republish_lost_requests(spark, small(), path).count() == 0
 
 
-def test_replay_takes_the_place_of_loaded_rows(spark, tmp_path):
-    loaded, root = str(tmp_path / "loaded"), str(tmp_path / "replay")
+def test_replay_takes_the_place_of_loaded_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "LOADED_BLOCK", 64)
+    root = str(tmp_path)
     topic = spark.read.parquet(f"{small()}/topic_messages.parquet")
-    whole = streams.stream_replay_since(spark, small(), topic.agg(F.min("timestamp")).first()[0])
+    whole = streams.stream_replay_since(spark, small(), topic.agg(F.min("timestamp")).first()[0], root)
     assert whole.count() == topic.count()
-    whole.withColumn("title", F.lit("spoiled by a faulty run")).write.parquet(loaded)
-    for _ in range(2):
-        replayed = streams.stream_replay_since(spark, small(), root=root, loaded=loaded)
+    streams.write_loaded(whole.withColumn("title", F.lit("spoiled by a faulty run")), f"{root}/serving")
+    left = topic.count()
+    for since in (streams.REPLAY_SINCE, streams.REPLAY_SINCE, streams.REPLAY_SINCE - timedelta(days=5)):
+        replayed = streams.stream_replay_since(spark, small(), since, root)
         table = spark.read.parquet(f"{root}/serving")
         assert table.count() == topic.count() == table.select("partition", "offset").distinct().count()
         spoiled = table.where("title = 'spoiled by a faulty run'").count()
-        assert 0 < replayed.count() == topic.count() - spoiled
+        assert 0 < replayed.count() == topic.count() - spoiled and spoiled <= left
+        left = spoiled
 
 
 def test_current_versions_are_the_latest_state(spark):
