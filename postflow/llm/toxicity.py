@@ -1,12 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
 A bounded sample of each label's documents are the examples, one for each id. Documents are
-vectors of TF-IDF weights over all terms (words and word beginnings) of the examples; how
-rare a term is, is counted over all documents, and terms that surely occur more often in toxic
+vectors of TF-IDF weights over all terms (words and word beginnings) of the examples. Rarity counts
+squared, so that common words don't make documents alike, and terms that surely occur more often in toxic
 examples weigh more. A document's nearest examples by exact cosine vote, each with its
 similarity and with the number of labelled documents that it stands for, and a share of the
 base rate calibrates the result. The neighbours are given as evidence.
 
+The inverted index keeps examples in blocks. For terms of many examples it has each block's largest weight. The
+sum of these bounds says how near a block's examples can be at most; blocks are compared from the highest
+bound down, until no other one can hold a nearer example.
+
 Defined results: documents without a term of the examples, NULL and empty texts included, score
 the rate of toxic labels among such examples; without labelled examples every score is
 0; repeated rows give equal results; an empty table gives an empty result.
@@ -17,7 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,22 +35,22 @@ NEIGHBOURS = 15
 #: Weight of the base rate in the vote, in neighbours of similarity 1.
 PRIOR_WEIGHT = 0.5
 
-#: Lengths of the word beginnings that count as terms.
-STEMS = (4, 5, 6)
+#: Length of the word beginnings that count as terms.
+STEM = 5
 
-_TERM = re.compile(r"[^\W\d_]+")
+#: Examples per block, and of a term whose blocks' largest weights are kept.
+BLOCK = 32
+LONG = 1_000
 
+_TERM = re.compile(r"[^\W\d_]+")
 
-def terms(text: str | None, wanted: Container[str] | None = None) -> dict[str, int]:
-    """How often each term occurs: words and their beginnings, which inflected forms share.
 
-    Only ``wanted`` terms are returned if given.
-    """
-    found: dict[str, int] = {}
-    for word, n in Counter(_TERM.findall((text or "").lower())).items():
-        for term in {word, *(word[:k] for k in STEMS)}:
-            if wanted is None or term in wanted:
-                found[term] = found.get(term, 0) + n
+def terms(text: str | None) -> dict[str, int]:
+    """How often each term occurs: words and their beginnings, which inflected forms share."""
+    found = Counter(_TERM.findall((text or "").lower()))
+    for word, n in list(found.items()):
+        if len(word) > STEM:
+            found[word[:STEM]] += n
     return found
 
 
@@ -60,104 +64,122 @@ def emphasis(toxic: int, other: int, n_toxic: int, n_other: int) -> float:
     return 1 + max(0.0, ratio - 1.96 * math.sqrt(1 / (toxic + 0.5) + 1 / (other + 0.5))) ** 2
 
 
-def count_terms(docs: DataFrame, wanted: Container[str] | None = None) -> DataFrame:
-    """term, toxic and other: documents with the term by the column ``toxic`` (0 or 1).
-
-    Counts are summed per task first. Only ``wanted`` terms count if given.
-    """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = (Counter(), Counter())
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                found[int(toxic)].update(terms(text, wanted).keys())
-            names = list(found[0].keys() | found[1].keys())
-            yield pd.DataFrame({"term": names, "toxic": [found[1][t] for t in names], "other": [found[0][t] for t in names]})
-
-    counted = docs.select("text", "toxic").mapInPandas(count, "term string, toxic long, other long")
-    return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-
-
 @dataclass
-class Postings:
-    """One array per term, held end to end."""
+class Rows:
+    """Sparse rows, held end to end: columns and their values, in 8 bytes each."""
 
     starts: np.ndarray
+    columns: np.ndarray
     values: np.ndarray
 
-    def __getitem__(self, term: int) -> np.ndarray:
-        return self.values[self.starts[term] : self.starts[term + 1]]
+    @classmethod
+    def of(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n: int) -> Rows:
+        order = np.argsort(rows, kind="stable")
+        return cls(np.searchsorted(rows[order], np.arange(n + 1)), columns[order].astype(np.int32), values[order].astype(np.float32))
+
+    def gathered(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Columns and values of the rows from each ``first`` up to its ``end``."""
+        spans = [slice(a, b) for a, b in zip(self.starts[first].tolist(), self.starts[end].tolist())]
+        return np.concatenate([self.columns[s] for s in spans]), np.concatenate([self.values[s] for s in spans])
 
 
-@dataclass
 class Index:
-    """Examples (id, label), postings by term, and what a document without any term scores.
+    """Examples and their postings by term.
 
-    ``stands_for`` has the vote of an example by its label.
+    ``examples`` are (id, label, term counts), drawn from ``labelled`` other and toxic documents. ``base`` is the
+    rate of toxic labels, ``unknown`` what a document without any known term scores.
     """
 
-    rarity: dict[str, float]
-    number: dict[str, int]
-    examples: list[tuple[int, int]]
-    members: Postings
-    weights: Postings
-    stands_for: tuple[float, float]
-    base: float
-    unknown: float
-
-    def vector(self, counts: dict[str, int]) -> dict[int, float]:
-        """Normalised TF-IDF weights by term number, from how often each term occurs."""
-        return _vector(counts, self.rarity, self.number)
-
-    def nearest(self, vector: dict[int, float], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """(cosine, example) of the ``k`` nearest examples, ties to the smaller number."""
-        scores = np.zeros(len(self.examples))
-        for t, q in vector.items():
-            scores[self.members[t]] += q * self.weights[t]
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        near = np.flatnonzero((scores >= least) & (scores > 0))
-        return [(float(scores[i]), int(i)) for i in near[np.argsort(-scores[near], kind="stable")][:k]]
+    def __init__(self, examples: list[tuple[int, int, dict[str, int]]], labelled: tuple[int, int] | None = None):
+        drawn = [sum(label == y for _, label, _ in examples) for y in (0, 1)]
+        labelled = labelled or tuple(drawn)
+        share = sum(drawn) / max(1, sum(labelled))
+        self.stands_for = np.array([share * labelled[y] / drawn[y] if drawn[y] else 1.0 for y in (0, 1)])
+        self.base = labelled[1] / max(1, sum(labelled))
+        silent = [self.stands_for[y] * sum(label == y and not counts for _, label, counts in examples) for y in (0, 1)]
+        self.unknown = float((silent[1] + self.base) / (sum(silent) + 1))
+
+        found = (Counter(), Counter())
+        for _, label, counts in examples:
+            found[label].update(counts.keys())
+        self.number = {t: i for i, t in enumerate(sorted(found[0].keys() | found[1].keys()))}
+        self.rarity = np.array([
+            emphasis(found[1][t], found[0][t], drawn[1], drawn[0]) * (math.log((1 + len(examples)) / (1 + found[0][t] + found[1][t])) + 1e-3) ** 2
+            for t in self.number
+        ])
+        held = [(i, label, *self.vector(counts)) for i, label, counts in examples if counts]
+        held = [held[i] for i in self._alike([h[2] for h in held], [h[3] for h in held])]
+        self.ids = np.array([h[0] for h in held], dtype=np.int64)
+        self.labels = np.array([h[1] for h in held], dtype=np.int64)
+        self._index(np.concatenate([np.zeros(0, np.int64), *(h[2] for h in held)]), np.concatenate([np.zeros(0), *(h[3] for h in held)]), [len(h[2]) for h in held])
+
+    def _alike(self, terms_of: list[np.ndarray], weights_of: list[np.ndarray]) -> np.ndarray:
+        """An order in which neighbours share common words and weigh them alike, which keeps bounds low."""
+        found = np.bincount(np.concatenate([np.zeros(0, np.int64), *terms_of]), minlength=len(self.number))
+        bits = np.zeros(len(found), dtype=np.int64)
+        common = np.argsort(-found, kind="stable")[:8]
+        bits[common] = 1 << np.arange(len(common))
+        return np.lexsort(([w.min() for w in weights_of], [bits[t].sum() for t in terms_of]))
+
+    def _index(self, columns: np.ndarray, weights: np.ndarray, lengths: list[int]) -> None:
+        rows, n = np.repeat(np.arange(len(lengths)), lengths), len(self.number)
+        many = np.bincount(columns, minlength=n) > LONG
+        self.long = np.where(many, np.cumsum(many) - 1, -1)
+        often = many[columns]
+        self.postings = Rows.of(columns[~often], rows[~often], weights[~often], n)
+        # every example has a last entry without weight, so that none is empty
+        each, nothing = np.arange(len(lengths)), np.zeros(len(lengths))
+        self.common = Rows.of(
+            np.concatenate((rows[often], each)), np.concatenate((self.long[columns[often]], nothing.astype(int))), np.concatenate((weights[often], nothing)), len(lengths)
+        )
+        self.edges = np.append(np.arange(0, len(lengths), BLOCK), len(lengths))
+        self.largest = np.zeros((int(many.sum()), len(self.edges) - 1))
+        np.maximum.at(self.largest, (self.long[columns[often]], rows[often] // BLOCK), weights[often].astype(np.float32))
+
+    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the known terms and their weights, normalised, from how often each term occurs."""
+        known = np.array([(i, n) for t, n in counts.items() if (i := self.number.get(t)) is not None], dtype=np.int64).reshape(-1, 2)
+        numbers = known[:, 0]
+        weights = (1 + np.log(known[:, 1])) * self.rarity[numbers]
+        return numbers, weights / math.sqrt(weights @ weights) if len(weights) else weights
+
+    def nearest(self, numbers: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the ``k`` nearest examples with a common term, ties to the smaller id."""
+        if not len(self.ids) or not len(numbers):
+            return np.zeros(0, np.int64), np.zeros(0)
+        often = self.long[numbers] >= 0
+        rare = numbers[~often]
+        members, values = self.postings.gathered(rare, rare + 1) if len(rare) else (np.zeros(0, np.int64), np.zeros(0))
+        values = values * np.repeat(weights[~often], self.postings.starts[rare + 1] - self.postings.starts[rare])
+        scores = np.bincount(members, values, len(self.ids))
+        query = np.zeros(max(1, len(self.largest)))
+        query[self.long[numbers[often]]] = weights[often]
+        bounds = np.maximum.reduceat(scores, self.edges[:-1]) + weights[often] @ self.largest[self.long[numbers[often]]] + 1e-9
+        order, at, step, least = np.argsort(-bounds), 0, 4, 0.0
+        places, cosines = np.zeros(0, np.int64), np.zeros(0)
+        while at < len(order) and bounds[order[at]] >= least:
+            blocks = order[at : at + step]
+            blocks = np.sort(blocks[bounds[blocks] >= least])
+            first, end = self.edges[blocks], self.edges[blocks + 1]
+            among = np.concatenate([np.arange(a, b) for a, b in zip(first, end)])
+            columns, values = self.common.gathered(first, end)
+            starts = np.cumsum(self.common.starts[among + 1] - self.common.starts[among])
+            places = np.concatenate((places, among))
+            cosines = np.concatenate((cosines, scores[among] + np.add.reduceat(query[columns] * values, np.concatenate(([0], starts[:-1])))))
+            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+            at, step = at + step, 2 * step
+        near = np.flatnonzero((cosines >= least) & (cosines > 0))
+        near = near[np.lexsort((self.ids[places[near]], -cosines[near]))][:k]
+        return places[near], cosines[near]
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, float, int]]]:
-        vector = self.vector(terms(text, self.rarity))
-        near = self.nearest(vector) if vector else []
-        if not near:
+        places, cosines = self.nearest(*self.vector(terms(text)))
+        if not len(places):
             return self.unknown, []
-        votes = [(s * self.stands_for[self.examples[i][1]], self.examples[i][1]) for s, i in near]
-        toxic = sum(v * label for v, label in votes) + PRIOR_WEIGHT * self.base
-        evidence = [(self.examples[i][0], s, self.examples[i][1]) for s, i in near]
-        return min(1.0, toxic / (sum(v for v, _ in votes) + PRIOR_WEIGHT)), evidence
-
-
-def _vector(counts: dict[str, int], rarity: dict[str, float], number: dict[str, int]) -> dict[int, float]:
-    raw = {number[t]: (1 + math.log(n)) * rarity[t] for t, n in counts.items()}
-    norm = math.sqrt(sum(w * w for w in raw.values()))
-    return {t: raw[t] / norm for t in sorted(raw)}
-
-
-def build_index(examples: Iterable[tuple[int, int, dict[str, int]]], rarity: dict[str, float],
-                labelled: tuple[int, int] | None = None) -> Index:
-    """Index (id, label, term counts) examples, drawn from ``labelled`` other and toxic documents."""
-    number = {t: i for i, t in enumerate(sorted(rarity))}
-    held, empty, found, weights = [], [0, 0], [np.zeros(0, np.int32)], [np.zeros(0)]
-    for doc_id, label, counts in examples:
-        vector = _vector(counts, rarity, number)
-        if not vector:
-            empty[label] += 1
-            continue
-        held.append((doc_id, label))
-        found.append(np.fromiter(vector.keys(), np.int32, len(vector)))
-        weights.append(np.fromiter(vector.values(), float, len(vector)))
-    members = np.repeat(np.arange(len(held), dtype=np.int32), [len(f) for f in found[1:]])
-    by_term = np.argsort(all_terms := np.concatenate(found), kind="stable")
-    starts = np.searchsorted(all_terms[by_term], np.arange(len(number) + 1))
-    drawn = [empty[y] + sum(label == y for _, label in held) for y in (0, 1)]
-    labelled = labelled or tuple(drawn)
-    share = sum(drawn) / max(1, sum(labelled))
-    stands_for = tuple(share * labelled[y] / drawn[y] if drawn[y] else 1.0 for y in (0, 1))
-    base = labelled[1] / max(1, sum(labelled))
-    silent = [empty[y] * stands_for[y] for y in (0, 1)]
-    return Index(rarity, number, held, Postings(starts, members[by_term]), Postings(starts, np.concatenate(weights)[by_term]),
-                 stands_for, base, (silent[1] + base) / (sum(silent) + 1))
+        labels = self.labels[places]
+        votes = cosines * self.stands_for[labels]
+        score = (votes @ labels + PRIOR_WEIGHT * self.base) / (votes.sum() + PRIOR_WEIGHT)
+        return min(1.0, float(score)), list(zip(self.ids[places].tolist(), cosines.tolist(), labels.tolist()))
 
 
 def draw_examples(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
@@ -172,22 +194,16 @@ def draw_examples(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, tupl
 
 
 def fit(docs: DataFrame, labelled: DataFrame) -> Index:
-    """The index of a sample of ``labelled`` (doc_id, toxic), with term counts over all of ``docs``.
+    """The index of a sample of ``labelled`` (doc_id, toxic), whose texts are in ``docs`` (doc_id, text)."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [terms(t) for t in batch["text"]]
+            yield batch[["doc_id", "toxic"]].assign(terms=[" ".join(f) for f in found], counts=[list(f.values()) for f in found])
 
-    Both have the column ``doc_id``; ``docs`` also has ``text``.
-    """
     examples, n_labelled = draw_examples(docs, labelled)
-    examples = examples.persist()
-    drawn = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    counts = count_terms(examples).toArrow().to_pydict()
-    weight = {t: emphasis(a, b, drawn.get(1, 0), drawn.get(0, 0)) for t, a, b in zip(*(counts[c] for c in ("term", "toxic", "other")))}
-    found = count_terms(docs.select("text", F.lit(0).alias("toxic")), frozenset(weight)).toArrow().to_pydict() if weight else {"term": [], "other": []}
-    n = docs.count()
-    rarity = {t: weight[t] * (math.log((1 + n) / (1 + k)) + 1) for t, k in zip(found["term"], found["other"])}
-    rows = examples.orderBy("doc_id").toLocalIterator()
-    index = build_index(((r["doc_id"], r["toxic"], terms(r["text"], rarity)) for r in rows), rarity, n_labelled)
-    examples.unpersist()
-    return index
+    rows = examples.mapInPandas(count, "doc_id long, toxic int, terms string, counts array<int>").toArrow().sort_by("doc_id").to_pylist()
+    return Index([(r["doc_id"], r["toxic"], dict(zip(r["terms"].split(), r["counts"]))) for r in rows], n_labelled)
 
 
 def scored(text: Column, index: Index, spark) -> Column:
