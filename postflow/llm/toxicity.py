@@ -26,6 +26,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,85 +56,92 @@ def terms(text: str | None) -> dict[str, int]:
     return found
 
 
-def emphasis(toxic: int, other: int, n_toxic: int, n_other: int) -> float:
-    """Weight of a term, 1 or more, from the number of toxic and other examples with it.
+def emphasis(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int) -> np.ndarray:
+    """Weights of terms, 1 or more, from the number of toxic and other examples with them.
 
-    It grows with the lower end of the 95 % interval of the logarithm of how many times as
+    They grow with the lower end of the 95 % interval of the logarithm of how many times as
     often the term is in toxic examples as in others, so rare terms need to be purer.
     """
-    ratio = math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((other + 0.5) / (n_other + 1))
-    return 1 + max(0.0, ratio - 1.96 * math.sqrt(1 / (toxic + 0.5) + 1 / (other + 0.5))) ** 2
+    ratio = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((other + 0.5) / (n_other + 1))
+    return 1 + np.maximum(0.0, ratio - 1.96 * np.sqrt(1 / (toxic + 0.5) + 1 / (other + 0.5))) ** 2
+
+
+_ENTRY = np.dtype([("column", np.int32), ("value", np.float32)])
 
 
 @dataclass
 class Rows:
-    """Sparse rows, held end to end: columns and their values, in 8 bytes each."""
+    """Sparse rows, held end to end; each number of ``entries`` is a column and its value."""
 
     starts: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
+    entries: np.ndarray
 
     @classmethod
     def of(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n: int) -> Rows:
         order = np.argsort(rows, kind="stable")
-        return cls(np.searchsorted(rows[order], np.arange(n + 1)), columns[order].astype(np.int32), values[order].astype(np.float32))
+        entries = np.empty(len(order), dtype=_ENTRY)
+        entries["column"], entries["value"] = columns[order], values[order]
+        return cls(np.searchsorted(rows[order], np.arange(n + 1)), entries.view(np.int64))
 
     def gathered(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Columns and values of the rows from each ``first`` up to its ``end``."""
-        spans = [slice(a, b) for a, b in zip(self.starts[first].tolist(), self.starts[end].tolist())]
-        return np.concatenate([self.columns[s] for s in spans]), np.concatenate([self.values[s] for s in spans])
+        found = np.concatenate([self.entries[:0], *(self.entries[a:b] for a, b in zip(self.starts[first].tolist(), self.starts[end].tolist()))])
+        found = found.view(_ENTRY)
+        return found["column"], found["value"]
 
 
 class Index:
     """Examples and their postings by term.
 
-    ``examples`` are (id, label, term counts), drawn from ``labelled`` other and toxic documents. ``base`` is the
-    rate of toxic labels, ``unknown`` what a document without any known term scores.
+    ``examples`` has doc_id, toxic, and lists of terms and their counts; they are drawn from ``labelled`` other and toxic
+    documents. ``base`` is the rate of toxic labels, ``unknown`` what a document without any known term scores.
     """
 
-    def __init__(self, examples: list[tuple[int, int, dict[str, int]]], labelled: tuple[int, int] | None = None):
-        drawn = [sum(label == y for _, label, _ in examples) for y in (0, 1)]
-        labelled = labelled or tuple(drawn)
-        share = sum(drawn) / max(1, sum(labelled))
-        self.stands_for = np.array([share * labelled[y] / drawn[y] if drawn[y] else 1.0 for y in (0, 1)])
-        self.base = labelled[1] / max(1, sum(labelled))
-        silent = [self.stands_for[y] * sum(label == y and not counts for _, label, counts in examples) for y in (0, 1)]
-        self.unknown = float((silent[1] + self.base) / (sum(silent) + 1))
-
-        found = (Counter(), Counter())
-        for _, label, counts in examples:
-            found[label].update(counts.keys())
-        self.number = {t: i for i, t in enumerate(sorted(found[0].keys() | found[1].keys()))}
-        self.rarity = np.array([
-            emphasis(found[1][t], found[0][t], drawn[1], drawn[0]) * (math.log((1 + len(examples)) / (1 + found[0][t] + found[1][t])) + 1e-3) ** 2
-            for t in self.number
-        ])
-        held = [(i, label, *self.vector(counts)) for i, label, counts in examples if counts]
-        held = [held[i] for i in self._alike([h[2] for h in held], [h[3] for h in held])]
-        self.ids = np.array([h[0] for h in held], dtype=np.int64)
-        self.labels = np.array([h[1] for h in held], dtype=np.int64)
-        self._index(np.concatenate([np.zeros(0, np.int64), *(h[2] for h in held)]), np.concatenate([np.zeros(0), *(h[3] for h in held)]), [len(h[2]) for h in held])
-
-    def _alike(self, terms_of: list[np.ndarray], weights_of: list[np.ndarray]) -> np.ndarray:
-        """An order in which neighbours share common words and weigh them alike, which keeps bounds low."""
-        found = np.bincount(np.concatenate([np.zeros(0, np.int64), *terms_of]), minlength=len(self.number))
-        bits = np.zeros(len(found), dtype=np.int64)
-        common = np.argsort(-found, kind="stable")[:8]
+    def __init__(self, examples: pa.Table, labelled: tuple[int, int] | None = None):
+        examples = examples.combine_chunks()
+        labels = examples["toxic"].to_numpy().astype(np.int64)
+        lengths = pc.list_value_length(examples["terms"]).to_numpy().astype(np.int64)
+        drawn = np.bincount(labels, minlength=2)
+        labelled = np.array(labelled or drawn)
+        self.stands_for = np.where(drawn > 0, drawn.sum() / max(1, labelled.sum()) * labelled / np.maximum(1, drawn), 1.0)
+        self.base = labelled[1] / max(1, labelled.sum())
+        silent = self.stands_for * np.bincount(labels[lengths == 0], minlength=2)
+        self.unknown = float((silent[1] + self.base) / (silent.sum() + 1))
+
+        terms = pc.dictionary_encode(pc.list_flatten(examples["terms"])).combine_chunks()
+        if isinstance(terms, pa.ChunkedArray):
+            terms = pa.concat_arrays(terms.chunks) if terms.num_chunks else pa.array([], pa.string()).dictionary_encode()
+        self.number = {t: i for i, t in enumerate(terms.dictionary.to_pylist())}
+        columns, rows = terms.indices.to_numpy().astype(np.int64), np.repeat(np.arange(len(labels)), lengths)
+        toxic, other = (np.bincount(columns[labels[rows] == y], minlength=len(self.number)) for y in (1, 0))
+        self.rarity = emphasis(toxic, other, drawn[1], drawn[0]) * (np.log((1 + len(labels)) / (1 + toxic + other)) + 1e-3) ** 2
+        weights = (1 + np.log(pc.list_flatten(examples["counts"]).to_numpy())) * self.rarity[columns]
+        weights /= np.sqrt(np.bincount(rows, weights**2, len(labels)))[rows]
+
+        # neighbours share common words and weigh them alike, which keeps bounds low; examples without terms are left out
+        bits = np.zeros(len(self.number))
+        common = np.argsort(-(toxic + other), kind="stable")[:8]
         bits[common] = 1 << np.arange(len(common))
-        return np.lexsort(([w.min() for w in weights_of], [bits[t].sum() for t in terms_of]))
-
-    def _index(self, columns: np.ndarray, weights: np.ndarray, lengths: list[int]) -> None:
-        rows, n = np.repeat(np.arange(len(lengths)), lengths), len(self.number)
+        least = np.full(len(labels), np.inf)
+        np.minimum.at(least, rows, weights)
+        order = np.lexsort((least, np.bincount(rows, bits[columns], len(labels)), lengths == 0))[: np.count_nonzero(lengths)]
+        place = np.zeros(len(labels), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        self.ids, self.labels = examples["doc_id"].to_numpy()[order], labels[order]
+        self._index(place[rows], columns, weights, len(order))
+
+    def _index(self, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_examples: int) -> None:
+        n = len(self.number)
         many = np.bincount(columns, minlength=n) > LONG
         self.long = np.where(many, np.cumsum(many) - 1, -1)
         often = many[columns]
         self.postings = Rows.of(columns[~often], rows[~often], weights[~often], n)
         # every example has a last entry without weight, so that none is empty
-        each, nothing = np.arange(len(lengths)), np.zeros(len(lengths))
+        each, nothing = np.arange(n_examples), np.zeros(n_examples)
         self.common = Rows.of(
-            np.concatenate((rows[often], each)), np.concatenate((self.long[columns[often]], nothing.astype(int))), np.concatenate((weights[often], nothing)), len(lengths)
+            np.concatenate((rows[often], each)), np.concatenate((self.long[columns[often]], nothing.astype(int))), np.concatenate((weights[often], nothing)), n_examples
         )
-        self.edges = np.append(np.arange(0, len(lengths), BLOCK), len(lengths))
+        self.edges = np.append(np.arange(0, n_examples, BLOCK), n_examples)
         self.largest = np.zeros((int(many.sum()), len(self.edges) - 1))
         np.maximum.at(self.largest, (self.long[columns[often]], rows[often] // BLOCK), weights[often].astype(np.float32))
 
@@ -149,7 +158,7 @@ class Index:
             return np.zeros(0, np.int64), np.zeros(0)
         often = self.long[numbers] >= 0
         rare = numbers[~often]
-        members, values = self.postings.gathered(rare, rare + 1) if len(rare) else (np.zeros(0, np.int64), np.zeros(0))
+        members, values = self.postings.gathered(rare, rare + 1)
         values = values * np.repeat(weights[~often], self.postings.starts[rare + 1] - self.postings.starts[rare])
         scores = np.bincount(members, values, len(self.ids))
         query = np.zeros(max(1, len(self.largest)))
@@ -199,11 +208,11 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Index:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [terms(t) for t in batch["text"]]
-            yield batch[["doc_id", "toxic"]].assign(terms=[" ".join(f) for f in found], counts=[list(f.values()) for f in found])
+            yield batch[["doc_id", "toxic"]].assign(terms=[list(f) for f in found], counts=[list(f.values()) for f in found])
 
     examples, n_labelled = draw_examples(docs, labelled)
-    rows = examples.mapInPandas(count, "doc_id long, toxic int, terms string, counts array<int>").toArrow().sort_by("doc_id").to_pylist()
-    return Index([(r["doc_id"], r["toxic"], dict(zip(r["terms"].split(), r["counts"]))) for r in rows], n_labelled)
+    counted = examples.mapInPandas(count, "doc_id long, toxic int, terms array<string>, counts array<int>")
+    return Index(counted.toArrow().sort_by("doc_id"), n_labelled)
 
 
 def scored(text: Column, index: Index, spark) -> Column:
