@@ -19,6 +19,7 @@ the rate of toxic labels among such examples; without labelled examples every sc
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 #: Labelled documents used as examples, at most; either label has a right to half of them.
 MAX_EXAMPLES = 10_000
@@ -47,13 +49,13 @@ LONG = 1_000
 _TERM = re.compile(r"[^\W\d_]+")
 
 
-def terms(text: str | None) -> dict[str, int]:
-    """How often each term occurs: words and their beginnings, which inflected forms share."""
+def terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the terms of a text, and how often each occurs: words and their beginnings, which inflected forms share."""
     found = Counter(_TERM.findall((text or "").lower()))
     for word, n in list(found.items()):
         if len(word) > STEM:
             found[word[:STEM]] += n
-    return found
+    return np.array([xxh3_64_intdigest(t) for t in found], dtype=np.uint64).view(np.int64), np.array(list(found.values()), dtype=np.int32)
 
 
 def emphasis(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int) -> np.ndarray:
@@ -93,14 +95,13 @@ class Rows:
 class Index:
     """Examples and their postings by term.
 
-    ``examples`` has doc_id, toxic, and lists of terms and their counts; they are drawn from ``labelled`` other and toxic
+    ``examples`` has doc_id, toxic, and lists of hashed terms and their counts; they are drawn from ``labelled`` other and toxic
     documents. ``base`` is the rate of toxic labels, ``unknown`` what a document without any known term scores.
     """
 
     def __init__(self, examples: pa.Table, labelled: tuple[int, int] | None = None):
-        examples = examples.combine_chunks()
-        labels = examples["toxic"].to_numpy().astype(np.int64)
-        lengths = pc.list_value_length(examples["terms"]).to_numpy().astype(np.int64)
+        ids, labels = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy().astype(np.int64)
+        lengths = pc.list_value_length(examples["terms"]).to_numpy()
         drawn = np.bincount(labels, minlength=2)
         labelled = np.array(labelled or drawn)
         self.stands_for = np.where(drawn > 0, drawn.sum() / max(1, labelled.sum()) * labelled / np.maximum(1, drawn), 1.0)
@@ -108,30 +109,31 @@ class Index:
         silent = self.stands_for * np.bincount(labels[lengths == 0], minlength=2)
         self.unknown = float((silent[1] + self.base) / (silent.sum() + 1))
 
-        terms = pc.dictionary_encode(pc.list_flatten(examples["terms"])).combine_chunks()
-        if isinstance(terms, pa.ChunkedArray):
-            terms = pa.concat_arrays(terms.chunks) if terms.num_chunks else pa.array([], pa.string()).dictionary_encode()
-        self.number = {t: i for i, t in enumerate(terms.dictionary.to_pylist())}
-        columns, rows = terms.indices.to_numpy().astype(np.int64), np.repeat(np.arange(len(labels)), lengths)
-        toxic, other = (np.bincount(columns[labels[rows] == y], minlength=len(self.number)) for y in (1, 0))
+        counts = pc.list_flatten(examples["counts"]).to_numpy()
+        hashes = pc.list_flatten(examples["terms"]).to_numpy()
+        del examples
+        self.terms, columns = np.unique(hashes, return_inverse=True)
+        del hashes
+        rows, n = np.repeat(np.arange(len(labels), dtype=np.int32), lengths), len(self.terms)
+        toxic, other = (np.bincount(columns[labels[rows] == y], minlength=n) for y in (1, 0))
         self.rarity = emphasis(toxic, other, drawn[1], drawn[0]) * (np.log((1 + len(labels)) / (1 + toxic + other)) + 1e-3) ** 2
-        weights = (1 + np.log(pc.list_flatten(examples["counts"]).to_numpy())) * self.rarity[columns]
+        weights = (1 + np.log(counts)) * self.rarity[columns]
         weights /= np.sqrt(np.bincount(rows, weights**2, len(labels)))[rows]
 
         # neighbours share common words and weigh them alike, which keeps bounds low; examples without terms are left out
-        bits = np.zeros(len(self.number))
+        bits = np.zeros(n)
         common = np.argsort(-(toxic + other), kind="stable")[:8]
         bits[common] = 1 << np.arange(len(common))
         least = np.full(len(labels), np.inf)
         np.minimum.at(least, rows, weights)
-        order = np.lexsort((least, np.bincount(rows, bits[columns], len(labels)), lengths == 0))[: np.count_nonzero(lengths)]
-        place = np.zeros(len(labels), dtype=np.int64)
+        order = np.lexsort((ids, least, np.bincount(rows, bits[columns], len(labels)), lengths == 0))[: np.count_nonzero(lengths)]
+        place = np.zeros(len(labels), dtype=np.int32)
         place[order] = np.arange(len(order))
-        self.ids, self.labels = examples["doc_id"].to_numpy()[order], labels[order]
-        self._index(place[rows], columns, weights, len(order))
+        self.ids, self.labels = ids[order], labels[order]
+        self._index(place[rows], columns, weights.astype(np.float32), len(order))
 
     def _index(self, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_examples: int) -> None:
-        n = len(self.number)
+        n = len(self.terms)
         many = np.bincount(columns, minlength=n) > LONG
         self.long = np.where(many, np.cumsum(many) - 1, -1)
         often = many[columns]
@@ -145,11 +147,12 @@ class Index:
         self.largest = np.zeros((int(many.sum()), len(self.edges) - 1))
         np.maximum.at(self.largest, (self.long[columns[often]], rows[often] // BLOCK), weights[often].astype(np.float32))
 
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the known terms and their weights, normalised, from how often each term occurs."""
-        known = np.array([(i, n) for t, n in counts.items() if (i := self.number.get(t)) is not None], dtype=np.int64).reshape(-1, 2)
-        numbers = known[:, 0]
-        weights = (1 + np.log(known[:, 1])) * self.rarity[numbers]
+    def vector(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the known terms and their weights, normalised, from what ``terms`` gives."""
+        numbers = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        known = self.terms[numbers] == hashes if len(self.terms) else np.zeros(len(hashes), bool)
+        numbers = numbers[known]
+        weights = (1 + np.log(counts[known])) * self.rarity[numbers]
         return numbers, weights / math.sqrt(weights @ weights) if len(weights) else weights
 
     def nearest(self, numbers: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
@@ -182,7 +185,7 @@ class Index:
         return places[near], cosines[near]
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, float, int]]]:
-        places, cosines = self.nearest(*self.vector(terms(text)))
+        places, cosines = self.nearest(*self.vector(*terms(text)))
         if not len(places):
             return self.unknown, []
         labels = self.labels[places]
@@ -207,12 +210,20 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Index:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [terms(t) for t in batch["text"]]
-            yield batch[["doc_id", "toxic"]].assign(terms=[list(f) for f in found], counts=[list(f.values()) for f in found])
+            hashes, counts = zip(*(terms(t) for t in batch["text"])) if len(batch) else ([], [])
+            yield batch[["doc_id", "toxic"]].assign(terms=hashes, counts=counts)
 
     examples, n_labelled = draw_examples(docs, labelled)
-    counted = examples.mapInPandas(count, "doc_id long, toxic int, terms array<string>, counts array<int>")
-    return Index(counted.toArrow().sort_by("doc_id"), n_labelled)
+    counted = examples.mapInPandas(count, "doc_id long, toxic int, terms array<long>, counts array<int>")
+    none = pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32()), ("terms", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = Index(pa.Table.from_batches(batches, none), n_labelled)
+        yield pa.RecordBatch.from_pydict({"index": [pickle.dumps(index)]})
+
+    # the examples are bounded, so one task can hold them; the driver gets only the finished index
+    built = counted.repartition(1).mapInArrow(build, "index binary").toArrow()["index"]
+    return pickle.loads(built[0].as_buffer()) if len(built) else Index(none.empty_table(), n_labelled)
 
 
 def scored(text: Column, index: Index, spark) -> Column:
