@@ -17,8 +17,8 @@ an empty result.
 from __future__ import annotations
 
 import re
-from collections import deque
-from dataclasses import dataclass
+from collections import Counter, deque
+from dataclasses import dataclass, replace
 from html import unescape
 
 import pandas as pd
@@ -52,6 +52,7 @@ BOILERPLATE = re.compile(
     r"nav\w*|menu|breadcrumbs?|sidebar|widget|footer|header|masthead|copyright|share|social|related|recommend\w*|"
     r"comments?|replies|disqus|login|signup|search|pagination|toolbar|complementary|contentinfo)(?:$|[\s_-])", re.I,
 )
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus)(?:$|[\s_-])", re.I)
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|body)(?:$|[\s_-])", re.I)
 #: Names that tell what a page or post has, not what the element is.
 NEUTRAL = re.compile(r"(?<![\w-])(?:(?:has|with|without|no)-[\w-]+|comments?-(?:open|closed))(?![\w-])", re.I)
@@ -62,14 +63,16 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 _SPACE = re.compile(r"\s+")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """An open element, its score, the part of it that boilerplate names take, and its unlinked characters."""
+    """An element, its score, the part of it that boilerplate names take, and its unlinked characters outside comments."""
 
     name: str
     score: float
     serial: int
+    parent: Element | None = None
     penalty: float = 0.0
+    comments: bool = False
     held: int = 0
     hidden: bool = False
     unclosed: bool = False
@@ -85,14 +88,14 @@ class Block:
     parent: int
 
 
-def _score(name: str, attributes: str) -> tuple[float, float]:
-    """Score of an element, and the part of it that boilerplate names take."""
+def _score(name: str, attributes: str) -> tuple[float, float, bool]:
+    """Score of an element, the part of it that boilerplate names take, and whether it holds reader comments."""
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if attributes else ""
     names = NEUTRAL.sub("", names)
     if not names or name in ("body", "html"):
-        return ELEMENTS.get(name, 0.0), 0.0
+        return ELEMENTS.get(name, 0.0), 0.0, False
     penalty = -12.0 * bool(BOILERPLATE.search(names))
-    return ELEMENTS.get(name, 0.0) + 2.0 * (not penalty and bool(CONTENT.search(names))), penalty
+    return ELEMENTS.get(name, 0.0) + 2.0 * (not penalty and bool(CONTENT.search(names))), penalty, bool(COMMENTS.search(names))
 
 
 def _unclosed(name: str, html: str, at: int) -> bool:
@@ -101,40 +104,105 @@ def _unclosed(name: str, html: str, at: int) -> bool:
     return not following or not following[1] and name in ("button", "select", "noscript")
 
 
-def blocks(html: str) -> list[Block]:
-    """The shown text of a page, block by block in page order.
+class Path:
+    """The open elements, with counts that spare looking through them."""
+
+    def __init__(self) -> None:
+        self.elements = [Element("", 0.0, 0)]
+        self.all = self.elements[:]
+        self.open: Counter[str] = Counter()
+        self.hidden = self.unclosed = 0
+
+    def push(self, element: Element) -> None:
+        element.parent = self.elements[-1]
+        element.comments |= element.parent.comments
+        self.elements.append(element)
+        self.all.append(element)
+        self._count(element, 1)
+
+    def _count(self, element: Element, n: int) -> None:
+        self.open[element.name] += n
+        self.hidden += n * element.hidden
+        self.unclosed += n * element.unclosed
+
+    def cut(self, depth: int) -> None:
+        """Close all elements from ``depth`` on."""
+        for element in self.elements[depth:]:
+            self._count(element, -1)
+        del self.elements[depth:]
+
+    def take_out(self, depth: int) -> None:
+        """Close one element; those inside it stay open, as if they had started after it."""
+        gone, inside = self.elements[depth], self.elements[depth + 1 :]
+        if not gone.score and not gone.penalty:
+            self._count(gone, -1)
+            del self.elements[depth]
+            return
+        self.cut(depth)
+        for e in inside:
+            self.push(replace(e, held=0))
+
+    def find(self, name: str) -> int:
+        """Depth of the innermost open element of that name, 0 if there is none."""
+        return next(i for i in range(len(self.elements) - 1, 0, -1) if self.elements[i].name == name) if self.open[name] else 0
+
 
-    Boilerplate names don't count on elements around the page's first article or main
-    element or, if it has none, around most of its unlinked text.
+def _totals(elements: list[Element]) -> dict[Element, float]:
+    """What an element and all around it add up to.
+
+    Boilerplate names don't count on elements with most of the page's unlinked text, nor around its main article; those of
+    reader comments always do. An article inside boilerplate earns nothing.
     """
+    for e in reversed(elements[1:]):
+        e.parent.held += e.held
+    most = elements[0].held / 2
+    articles = [e for e in elements if e.name in ("article", "main") and not e.comments and 2 * e.held >= most]
+    around = max(articles, key=lambda e: e.held, default=None)
+    wrappers = set()
+    while around := around and around.parent:
+        wrappers.add(around)
+    totals, boilerplate = {}, set()
+    for e in elements:
+        penalty = e.penalty if e.comments or e not in wrappers and e.held <= most else 0.0
+        inside = e.parent in boilerplate
+        totals[e] = totals.get(e.parent, 0.0) + (min(e.score, 0.0) if inside else e.score) + penalty
+        if inside or penalty or e.score < 0:
+            boilerplate.add(e)
+    return totals
+
+
+def blocks(html: str) -> list[Block]:
+    """The shown text of a page, block by block in page order."""
     found: list[Block] = []
-    paths: list[list[Element]] = []
-    has_main = False
-    path = [Element("", 0.0, 0)]
+    within: list[Element] = []
+    path = Path()
     parts: list[str] = []
     linked = at = serial = 0
+    last = html.rfind(">") + 1  # no tag ends after it
 
     def end_block() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            for e in path:
-                e.held += max(0, len(text) - linked)
-            paths.append(path[:])
-            found.append(Block(text, linked, 0.0, next(e.serial for e in reversed(path) if e.name not in INLINE)))
+            inner = path.elements[-1]
+            inner.held += 0 if inner.comments else max(0, len(text) - linked)
+            within.append(inner)
+            found.append(Block(text, linked, 0.0, next(e.serial for e in reversed(path.elements) if e.name not in INLINE)))
         parts.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if any(e.hidden for e in path):
-            return
-        parts.append(text)
-        linked += len(text) * any(e.name == "a" for e in path)
+        if not path.hidden:
+            parts.append(text)
+            linked += len(text) * (path.open["a"] > 0)
 
-    while m := _TOKEN.search(html, at):
+    while m := _TOKEN.search(html, at, last):
         add(html[at : m.start()])
         at = m.end()
+        if m[0].startswith("<!--") and not m[0].endswith("-->"):
+            at = len(html)
+            break
         name = (m[2] or "").lower()
         if not name:
             continue
@@ -143,39 +211,35 @@ def blocks(html: str) -> list[Block]:
         elif name == "br":
             parts.append(" ")
         if m[1]:
-            depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].name == name), 0)
-            if depth and name in INLINE:  # the blocks inside it stay open
-                del path[depth]
+            depth = path.find(name)
+            if depth and name in INLINE:
+                path.take_out(depth)
             elif depth:
-                del path[depth:]
+                path.cut(depth)
             continue
-        if path[-1].name == "head" and name not in IN_HEAD:
-            path.pop()
-        if name in SECTIONS and (ended := next((i for i, e in enumerate(path) if e.unclosed), 0)):
-            del path[ended:]
+        if path.elements[-1].name == "head" and name not in IN_HEAD:
+            path.cut(len(path.elements) - 1)
+        if name in SECTIONS and path.unclosed:
+            path.cut(next(i for i, e in enumerate(path.elements) if e.unclosed))
         if name in RAW_TEXT and not m[3].endswith("/"):
             close = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             at = close.end() if close else len(html)
         elif name in HIDDEN and not m[3].endswith("/"):
             serial += 1
-            path.append(Element(name, 0.0, serial, hidden=True, unclosed=name != "head" and _unclosed(name, html, at)))
+            path.push(Element(name, 0.0, serial, hidden=True, unclosed=name != "head" and _unclosed(name, html, at)))
         elif name not in EMPTY and not m[3].endswith("/"):
             if name not in INLINE:
-                outer = next(i for i in range(len(path) - 1, -1, -1) if path[i].name not in INLINE)
-                if path[outer].name == "p" or name == path[outer].name == "li":
-                    del path[outer:]
+                outer = next(i for i in range(len(path.elements) - 1, -1, -1) if path.elements[i].name not in INLINE)
+                if path.elements[outer].name == "p" or name == path.elements[outer].name == "li":
+                    path.cut(outer)
             serial += 1
-            if name in ("article", "main") and not has_main:
-                has_main = True
-                for e in path:
-                    e.penalty = 0.0
-            score, penalty = _score(name, m[3])
-            path.append(Element(name, score, serial, penalty))
-    add(html[at:])
+            score, penalty, comments = _score(name, m[3])
+            path.push(Element(name, score, serial, penalty=penalty, comments=comments))
+    add(html[at:].split("<!--", 1)[0])
     end_block()
-    most = sum(max(0, len(b.text) - b.linked) for b in found) / 2
-    for block, around in zip(found, paths):
-        block.score = sum(e.score + e.penalty * (has_main or e.held <= most) for e in around)
+    totals = _totals(path.all)
+    for block, inner in zip(found, within):
+        block.score = totals[inner]
     return found
 
 
