@@ -57,7 +57,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without strings of 400 bytes that occur elsewhere."""
     left = repeats.remove_repeats(read_table(spark, folder, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # a repeat may end within a character, whose other bytes are then replaced
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +110,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 
 
+def host_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host of the web pages: pages, failures of each quality rule, and the shrunk failure rate that may reject the host.
+
+    The rules judge the pages' main texts. Pages without a host in their address count under NULL, which has no rate.
+    """
+    pages = read_table(spark, folder, "pages")
+    host = F.lower(F.nullif(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
+    measured = staged(pages.select(host.alias("host"), quality.text_measures(html_text.extracted(F.col("html"))).alias("m")), "page_measures")
+    failures = measured.groupBy("host").agg(
+        F.count("*").alias("pages"), *[F.count_if(failed).alias(f"failed_{rule}") for rule, failed in quality.rules(F.col("m")).items()]
+    )
+    verdicts = quality.host_verdicts(measured).select("host", F.col("failures").alias("failed_pages"), "rate", "rejected", "trusted")
+    return failures.join(verdicts, "host", "left")
+
+
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms for personal numbers, dates and addresses."""
     docs = read_table(spark, folder, "documents")

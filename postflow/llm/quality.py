@@ -16,6 +16,7 @@ they occur; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -68,18 +69,24 @@ def text_measures(text: Column) -> Column:
     return of(text)
 
 
+def rules(m: Column) -> dict[str, Column]:
+    """Whether each rule fails, by its name."""
+    return {
+        "too_short": m["n_words"] < MIN_WORDS,
+        "repeated_words": 100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"],
+        "symbols": m["n_symbols"] > MAX_SYMBOLS_PER_WORD * m["n_words"],
+        "duplicate_lines": m["n_dup_lines"] > MAX_DUPLICATE_LINES_PER_WORD * m["n_words"],
+    }
+
+
 def base_failed(m: Column) -> Column:
     """Too short, or mostly made of repeated three-word windows."""
-    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+    return rules(m)["too_short"] | rules(m)["repeated_words"]
 
 
 def rule_failed(m: Column) -> Column:
     """Whether any rule fails, the softer ones that a trusted host outweighs included."""
-    return (
-        base_failed(m)
-        | (m["n_symbols"] > MAX_SYMBOLS_PER_WORD * m["n_words"])
-        | (m["n_dup_lines"] > MAX_DUPLICATE_LINES_PER_WORD * m["n_words"])
-    )
+    return reduce(Column.__or__, rules(m).values())
 
 
 def host_verdicts(measured: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
