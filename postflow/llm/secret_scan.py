@@ -15,7 +15,7 @@ results; an empty table gives an empty result. Positions count code points.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,8 @@ from postflow.llm.common import broadcast_if_small, staged
 #: Alternatives followed per expression before an element counts as unknown.
 MOST_ALTERNATIVES = 64
 UNKNOWN = "\0"
+#: Matches whose lengths are added up together.
+RUN = 64
 
 
 @dataclass(frozen=True)
@@ -120,11 +122,17 @@ def candidates(keyed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def matches(text: Column, rule: Rule, order: int) -> Column:
     """Array of (start, order, kind, end) of the rule's leftmost non-overlapping matches.
 
     What lies between matches comes from splitting the text at them; adding up
-    lengths gives the positions.
+    lengths gives the positions. Every step of an aggregate copies what it has gathered, so
+    lengths are added up within runs of matches first, and the runs are then moved to their places.
     """
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
@@ -132,18 +140,26 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda x: F.length(x)).alias("whole"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda x: F.length(x)).alias("secret"),
     )
-    none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
+    none = F.array().cast("array<struct<start:int,end:int>>")
 
     def add(seen: Column, x: Column) -> Column:
-        start = seen["at"] + x["gap"]
+        start = seen["length"] + x["gap"]
         end = start + F.coalesce(x["whole"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.name).alias("kind"), end.alias("end"))
-        return F.struct(
-            end.alias("at"),
-            F.when(x["secret"] >= rule.min_length, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"),
+        longer = F.concat(seen["spans"], F.array(F.struct(start.alias("start"), end.alias("end"))))
+        return F.struct(end.alias("length"), F.when(x["secret"] >= rule.min_length, longer).otherwise(seen["spans"]).alias("spans"))
+
+    def in_runs(found: Column) -> Column:
+        first = F.sequence(F.lit(1), F.size(found), F.lit(RUN))
+        return F.transform(first, lambda i: F.aggregate(F.slice(found, i, F.lit(RUN)), F.struct(F.lit(0).alias("length"), none.alias("spans")), add))
+
+    def in_text(runs: Column) -> Column:
+        starts = F.aggregate(runs, F.array(F.lit(0)), lambda seen, run: F.concat(seen, F.array(F.element_at(seen, -1) + run["length"])))
+        span = lambda s, at: F.struct(
+            (s["start"] + at).alias("start"), F.lit(order).alias("order"), F.lit(rule.name).alias("kind"), (s["end"] + at).alias("end")
         )
+        return F.flatten(F.zip_with(runs, F.slice(starts, F.lit(1), F.size(runs)), lambda run, at: F.transform(run["spans"], lambda s: span(s, at))))
 
-    return F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda seen: seen["spans"])
+    return _with(_with(found, in_runs), in_text)
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
