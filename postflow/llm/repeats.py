@@ -194,18 +194,23 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     return found[found["after"] > 0]
 
 
+def union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of ranges with overlapping and touching ones joined, in order."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    apart = starts[1:] > ends[:-1]
+    return starts[np.append(True, apart)], ends[np.append(apart, True)]
+
+
 def merged(spans: Column) -> Column:
     """An array of (start, end) ranges with overlapping and touching ones joined, in order."""
-    span = lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))
-    ordered = F.sort_array(spans)
 
-    def add(seen: Column, x: Column) -> Column:
-        last = F.element_at(seen, -1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], x["end"]).alias("end"))
-        joined = F.concat(F.slice(seen, 1, F.size(seen) - 1), F.array(longer))
-        return F.when(x["start"] <= last["end"], joined).otherwise(F.concat(seen, F.array(span(x))))
+    @F.pandas_udf("array<struct<start:long,end:long>>")
+    def of(starts: pd.Series, ends: pd.Series) -> pd.Series:
+        joined = (union(a, b) for a, b in zip(starts, ends))
+        return pd.Series([[{"start": s, "end": e} for s, e in zip(a.tolist(), b.tolist())] for a, b in joined], dtype=object)
 
-    return F.aggregate(ordered, F.slice(ordered, 1, 1), add)
+    return of(spans["start"], spans["end"])
 
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
