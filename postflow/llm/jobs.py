@@ -6,6 +6,8 @@ result for every row.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,11 @@ GOOD_QUALITY = 0.3
 
 
 def pii_key(spark: SparkSession) -> str:
-    return spark.conf.get(PII_KEY_CONF, PII_KEY)
+    """The session's key of the pseudonyms; without one, a public key and a warning."""
+    key = spark.conf.get(PII_KEY_CONF, None)
+    if key is None:
+        warnings.warn(f"{PII_KEY_CONF} is not set: pseudonyms made with the public default key can be reversed", stacklevel=2)
+    return key or PII_KEY
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

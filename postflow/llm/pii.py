@@ -3,7 +3,7 @@
 Values are recognised by their format and validated (card numbers by their check
 digit, dates by the calendar, network addresses by their range), then replaced by
 another valid value of the same format: a keyed Feistel network permutes all values of
-a format, so equal values get equal pseudonyms in every document, different
+a format, so equal values get equal pseudonyms in every document and spelling, different
 values never share one, and separators and layout stay. Without the key the
 originals can't be told.
 
@@ -27,6 +27,11 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
+#: Country codes of two digits. 1 and 7 have one digit, all others three.
+TWO_DIGIT_CODES = frozenset(
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
+)
+
 #: What may start a number, and the formats of numbers in order of precedence. A
 #: value never starts or ends inside a longer number, word or dotted sequence,
 #: but a time may follow a date after a T.
@@ -83,28 +88,45 @@ def _refill(form: str, digits: str) -> str:
     return re.sub(r"[0-9]", lambda _: next(given), form)
 
 
+def country_code(digits: str) -> str:
+    """The country code that starts an international number."""
+    return digits[: 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_CODES else 3]
+
+
 def _phone(form: str, key: bytes) -> str | None:
-    """Permute the digits after the country code.
+    """Permute the digits after the country code and the zero in brackets that may follow it.
 
-    Ten-digit numbers keep area and exchange codes that start with 2 to 9, others keep
+    Numbers without a country code are read as North American, so they share their pseudonym with
+    the same number after +1. Ten-digit numbers keep area and exchange codes that start with 2 to 9, others keep
     whether they start with 0.
     """
     digits = re.sub(r"[^0-9]", "", form)
     if not 7 <= len(digits) <= 15:
         return None
-    code = "1" if form.startswith("+1") else getattr(re.match(r"\+(\d{1,3})(?=[ .(-])", form), "group", lambda _: "")(1)
-    free = digits[len(code) :]
+    code = country_code(digits) if form.startswith("+") else ""
+    kept = code + "0" if re.match(rf"\+{code}[ .-]?\(0\)", form) else code
+    free = digits[len(kept) :]
 
     def shape(v: int) -> tuple[bool, ...]:
         d = str(v).zfill(len(free))
         return (d[0] > "1", d[3] > "1") if len(free) == 10 else (d[0] > "0",)
 
     same = lambda v, wanted=shape(int(free)): shape(v) == wanted
-    return _refill(form, code + str(permute_until(int(free), 10 ** len(free), key, f"phone{code}", same)).zfill(len(free)))
+    image = permute_until(int(free), 10 ** len(free), key, f"phone{code or 1}", same)
+    return _refill(form, kept + str(image).zfill(len(free)))
+
+
+def valid_ssn(value: int) -> bool:
+    """Whether a social security number can have been issued: no part is all zeros, the first isn't 666 or above 899."""
+    area, group, serial = value // 10**6, value // 10**4 % 100, value % 10**4
+    return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
 def _ssn(form: str, key: bytes) -> str:
-    return _refill(form, str(permute(int(form.replace("-", "")), 10**9, key, "ssn")).zfill(9))
+    """Valid numbers stay valid, and invalid ones invalid."""
+    value = int(form.replace("-", ""))
+    image = permute_until(value, 10**9, key, "ssn", lambda v, wanted=valid_ssn(value): valid_ssn(v) == wanted)
+    return _refill(form, str(image).zfill(9))
 
 
 def _card(form: str, key: bytes) -> str | None:
@@ -126,7 +148,11 @@ def _ip(form: str, key: bytes) -> str | None:
 
 
 def _date(form: str, key: bytes) -> str | None:
-    """Dates are read as year-month-day, day.month.year or month/day/year (else day/month/year)."""
+    """Dates are read as year-month-day, day.month.year or month/day/year (else day/month/year).
+
+    A day has one pseudonym in all spellings. It keeps whether it is after the 12th of its month, so that a
+    day/month/year date can't turn into one that reads as month/day/year.
+    """
     a, b, c = (int(p) for p in re.split(r"[./-]", form))
     orders = {"-": [(a, b, c)], ".": [(c, b, a)], "/": [(c, a, b), (c, b, a)]}[re.search(r"[./-]", form)[0]]
     for day_first, order in enumerate(orders):
@@ -136,9 +162,9 @@ def _date(form: str, key: bytes) -> str | None:
             continue
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
-        # a day/month/year date stays one: its pseudonym can't be read as month/day/year
-        readable = (lambda v: dt.date.fromordinal(FIRST_DAY + v).day > 12) if day_first else (lambda v: True)
-        new = dt.date.fromordinal(FIRST_DAY + permute_until(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, f"date{day_first}", readable))
+        late = lambda v: dt.date.fromordinal(FIRST_DAY + v).day > 12
+        same = lambda v, wanted=late(day - FIRST_DAY): late(v) == wanted
+        new = dt.date.fromordinal(FIRST_DAY + permute_until(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", same))
         if "-" in form:
             return new.isoformat()
         first, second = (new.month, new.day) if "/" in form and not day_first else (new.day, new.month)
